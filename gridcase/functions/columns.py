@@ -71,12 +71,12 @@ def year_start(year) -> Column:
 
 def hour_stamp(year, t) -> Column:
     """Clock time of the 1-based hour ``t`` of a year."""
-    return F.timestampadd("HOUR", col_or(t) - 1, year_start(year))
+    return F.timestamp_add("HOUR", col_or(t) - 1, year_start(year))
 
 
 def hour_of_year(ts, year) -> Column:
     """1-based hour of ``ts`` counted from 1 January 00:00 of ``year``."""
-    return (F.timestampdiff("HOUR", year_start(year), col_or(ts)) + 1).cast("int")
+    return (F.timestamp_diff("HOUR", year_start(year), col_or(ts)) + 1).cast("int")
 
 
 def direction_sign(direction) -> Column:
