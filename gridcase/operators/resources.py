@@ -30,7 +30,7 @@ def _positive(c: str):
     return F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.col(c) > 0)
 
 
-def _first_capacity(unit_capacity: DataFrame) -> DataFrame:
+def first_capacity(unit_capacity: DataFrame) -> DataFrame:
     return (unit_capacity.groupBy("case_id", "resource")
             .agg(F.min_by("end_cap_mw", "row_no").alias("end_cap_mw"),
                  F.min_by("end_energy_cap_mwh", "row_no").alias("end_energy_cap_mwh")))
@@ -39,13 +39,13 @@ def _first_capacity(unit_capacity: DataFrame) -> DataFrame:
 def capacity_lookup(plant_units: DataFrame, unit_capacity: DataFrame) -> DataFrame:
     """Built MW and MWh of every unit from the first capacity row of its name."""
     return (plant_units.select("unit_key", "case_id", "resource")
-            .join(_first_capacity(unit_capacity), ["case_id", "resource"], "left")
+            .join(first_capacity(unit_capacity), ["case_id", "resource"], "left")
             .select("unit_key", "case_id", "resource", "end_cap_mw", "end_energy_cap_mwh"))
 
 
 def _units_with_capacity(plant_units: DataFrame, unit_capacity: DataFrame, kind: str) -> DataFrame:
     units = plant_units.filter(F.col("kind") == kind)
-    return units.join(_first_capacity(unit_capacity), ["case_id", "resource"], "left")
+    return units.join(first_capacity(unit_capacity), ["case_id", "resource"], "left")
 
 
 def mapping_lookup(type_mappings: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def resource_catalog(plant_units: DataFrame, unit_capacity: DataFrame,
 def capacity_by_zone_kind(plant_units: DataFrame, unit_capacity: DataFrame) -> DataFrame:
     """Built power and energy capacity per case, zone and resource file."""
     return (plant_units.select("case_id", "resource", "zone", "kind")
-            .join(_first_capacity(unit_capacity), ["case_id", "resource"], "left")
+            .join(first_capacity(unit_capacity), ["case_id", "resource"], "left")
             .groupBy("case_id", "zone", "kind")
             .agg(F.count("*").alias("n_units"),
                  F.coalesce(F.sum("end_cap_mw"), F.lit(0.0)).alias("capacity_mw"),

@@ -16,6 +16,7 @@ from gridcase.operators import profiles as PR
 from gridcase.operators import resources as RS
 from gridcase.operators import timeseries as TS
 from gridcase.operators import validation as V
+from gridcase.session import work_dir
 from gridcase.sources.tables import StudyTables
 
 
@@ -128,9 +129,15 @@ class CaseModel:
 
     @cached_property
     def built_cases(self) -> DataFrame:
-        """Cases of study_cases without any rule violation."""
+        """Cases of study_cases without any rule violation.
+
+        One row per case, checkpointed to the shared work folder: later plans
+        start from this small table instead of re-planning every rule, and a
+        lost executor does not send them back through the validation.
+        """
+        work_dir(self.spark)
         bad = self.violations.select("case_id").distinct()
-        return self.tables.study_cases.join(bad, "case_id", "left_anti")
+        return self.tables.study_cases.join(bad, "case_id", "left_anti").checkpoint()
 
 
 # ---------------------------------------------------------------- network jobs

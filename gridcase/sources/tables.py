@@ -11,43 +11,53 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns of each table this library reads, by name.
-TABLE_COLUMNS = {
-    "study_cases": ["case_id", "case_name", "weather_years", "hours_per_year",
-                    "voll_per_mwh", "reg_req_percent_demand", "reserve_zones",
-                    "submitted_at"],
-    "grid_zones": ["zone_key", "case_id", "zone_no", "zone_name", "network_zone"],
-    "grid_lines": ["line_key", "case_id", "line_no", "start_zone", "end_zone",
-                   "line_max_flow_mw", "profile_forward", "profile_reverse"],
-    "line_expansion": ["case_id", "row_no", "line_no", "new_trans_capacity_mw"],
-    "flow_groups": ["case_id", "row_no", "group_name", "line_number", "direction",
-                    "limit_mw"],
-    "plant_units": ["unit_key", "case_id", "kind", "row_no", "resource", "zone",
-                    "technology", "fuel", "heat_rate_mmbtu_per_mwh",
-                    "pwfu_heat_rate_mmbtu_per_mwh_1", "pwfu_heat_rate_mmbtu_per_mwh_2",
-                    "pwfu_fuel_usage_zero_load_mmbtu_per_h", "min_power",
-                    "ramp_up_percentage", "ramp_dn_percentage", "start_cost_per_mw",
-                    "up_time", "down_time", "var_om_cost_per_mwh",
-                    "var_om_cost_per_mwh_in", "eff_up", "eff_down", "reg_max",
-                    "rsv_max"],
-    "unit_capacity": ["case_id", "row_no", "resource", "end_cap_mw", "end_energy_cap_mwh"],
-    "type_mappings": ["case_id", "mapping", "row_no", "map_key", "map_value"],
-    "fuel_prices": ["case_id", "fuel", "row_no", "price"],
-    "unit_hours": ["case_id", "resource", "t", "variability", "energy_budget"],
-    "zone_demand": ["case_id", "t", "series", "demand_mw"],
-    "dispatch_results": ["case_id", "result_folder", "file_name", "ts", "series", "mw",
-                         "loaded_at"],
+# Schema of each table this library reads, by column name.
+TABLE_SCHEMAS = {
+    "study_cases": "case_id bigint, case_name string, weather_years array<int>, "
+                   "hours_per_year int, voll_per_mwh double, reg_req_percent_demand double, "
+                   "reserve_zones array<int>, submitted_at timestamp",
+    "grid_zones": "zone_key bigint, case_id bigint, zone_no int, zone_name string, "
+                  "network_zone string",
+    "grid_lines": "line_key bigint, case_id bigint, line_no int, start_zone int, end_zone int, "
+                  "line_max_flow_mw double, profile_forward double, profile_reverse double",
+    "line_expansion": "case_id bigint, row_no int, line_no int, new_trans_capacity_mw double",
+    "flow_groups": "case_id bigint, row_no int, group_name string, line_number int, "
+                   "direction string, limit_mw double",
+    "plant_units": "unit_key bigint, case_id bigint, kind string, row_no bigint, resource string, "
+                   "zone int, technology string, fuel string, heat_rate_mmbtu_per_mwh double, "
+                   "pwfu_heat_rate_mmbtu_per_mwh_1 double, pwfu_heat_rate_mmbtu_per_mwh_2 double, "
+                   "pwfu_fuel_usage_zero_load_mmbtu_per_h double, min_power double, "
+                   "ramp_up_percentage double, ramp_dn_percentage double, "
+                   "start_cost_per_mw double, up_time double, down_time double, "
+                   "var_om_cost_per_mwh double, var_om_cost_per_mwh_in double, eff_up double, "
+                   "eff_down double, reg_max double, rsv_max double",
+    "unit_capacity": "case_id bigint, row_no bigint, resource string, end_cap_mw double, "
+                     "end_energy_cap_mwh double",
+    "type_mappings": "case_id bigint, mapping string, row_no bigint, map_key string, "
+                     "map_value string",
+    "fuel_prices": "case_id bigint, fuel string, row_no int, price double",
+    "unit_hours": "case_id bigint, resource string, t int, variability double, "
+                  "energy_budget double",
+    "zone_demand": "case_id bigint, t int, series string, demand_mw double",
+    "dispatch_results": "case_id bigint, result_folder string, file_name string, "
+                        "ts timestamp_ntz, series string, mw double, loaded_at timestamp",
 }
 
+TABLE_COLUMNS = {name: [field.split()[0] for field in ddl.split(", ")]
+                 for name, ddl in TABLE_SCHEMAS.items()}
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one study table by name, keeping the library's columns."""
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*TABLE_COLUMNS[name])
+    """Read one study table by name with its declared schema.
+
+    Columns are matched by name; a declared schema spares the footer scan
+    that schema inference would run on every read.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class StudyTables:
@@ -56,8 +66,12 @@ class StudyTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_COLUMNS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in TABLE_COLUMNS:
+            raise AttributeError(name)
+        # One reader per table: the file listing and footer read happen once.
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
