@@ -135,3 +135,80 @@ def zone_marginal_cost(hourly: DataFrame, study_cases: DataFrame) -> DataFrame:
                           .otherwise(F.col("unit_price"))))
     return (stamp_years(priced.select("case_id", "zone", "t", "price"), study_cases)
             .select("case_id", "year", "zone", "t", "price"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _reference_sql() -> tuple[str, str]:
+    from gridcase.operators import profiles as PR
+    from gridcase.operators import resources as RS
+    from gridcase.operators.validation import CASE_VALIDATION_SQL
+
+    rows = f"""
+built AS (SELECT * FROM study_cases
+          WHERE case_id NOT IN (SELECT case_id FROM ({CASE_VALIDATION_SQL}))),
+zones AS ({RS._ZONES_SQL}), th AS ({RS.THERMAL_UNITS_SQL}), hy AS ({PR.HYDRO_AVAILABILITY_SQL}),
+hyu AS ({RS.HYDRO_UNITS_SQL}), av AS ({PR.AVAILABILITY_MW_SQL}), vre AS ({RS.VRE_UNITS_SQL}),
+mr AS ({RS.MUST_RUN_UNITS_SQL}), load AS ({PR.ZONAL_LOAD_SQL}),
+zh AS (SELECT z.case_id, z.zone_no AS zone, unnest(range(1, s.hours_per_year + 1)) AS t
+       FROM zones z JOIN built s USING (case_id)),
+solar AS (SELECT m.case_id, m.zone, a.t, sum(coalesce(a.available_mw, 0.0)) AS mw
+          FROM av a JOIN mr m USING (unit_key) GROUP BY ALL),
+net AS (SELECT zh.case_id, zh.zone, zh.t,
+               coalesce(l.demand_mw, 0.0) - coalesce(so.mw, 0.0) AS net
+        FROM zh LEFT JOIN load l ON l.case_id = zh.case_id AND l.zone = zh.zone AND l.t = zh.t
+        LEFT JOIN solar so ON so.case_id = zh.case_id AND so.zone = zh.zone AND so.t = zh.t),
+stack AS (
+  SELECT th.case_id, th.zone, zh.t, 'thermal' AS variable, th.resource AS series, th.unit_key,
+         th.marginal_cost AS cost, th.capacity_mw AS avail
+  FROM th JOIN zh ON zh.case_id = th.case_id AND zh.zone = th.zone
+  WHERE th.capacity_mw IS NOT NULL AND th.marginal_cost IS NOT NULL
+  UNION ALL
+  SELECT u.case_id, u.zone, h.t, 'hydro', u.resource, u.unit_key, u.marginal_cost, h.available_mw
+  FROM hy h JOIN hyu u USING (unit_key)
+  JOIN zh ON zh.case_id = u.case_id AND zh.zone = u.zone AND zh.t = h.t
+  WHERE h.mode = 'elementwise' AND h.available_mw IS NOT NULL AND u.marginal_cost IS NOT NULL
+  UNION ALL
+  SELECT v.case_id, v.zone, a.t, 'vre', v.resource, v.unit_key, v.marginal_cost, a.available_mw
+  FROM av a JOIN vre v USING (unit_key)
+  JOIN zh ON zh.case_id = v.case_id AND zh.zone = v.zone AND zh.t = a.t
+  WHERE a.available_mw IS NOT NULL AND v.marginal_cost IS NOT NULL),
+placed AS (
+  SELECT s.*, n.net,
+         coalesce(sum(s.avail) OVER (PARTITION BY s.case_id, s.zone, s.t
+                                     ORDER BY s.cost, s.series, s.unit_key
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS before
+  FROM stack s JOIN net n USING (case_id, zone, t)),
+tot AS (SELECT case_id, zone, t, sum(avail) AS total FROM stack GROUP BY ALL),
+rows AS (
+  SELECT case_id, zone, t, variable, series, cost, least(avail, greatest(0.0, net - before)) AS mw
+  FROM placed
+  UNION ALL
+  SELECT n.case_id, n.zone, n.t, 'voll', 'VoLL_' || CAST(n.zone AS VARCHAR), NULL,
+         greatest(0.0, n.net - coalesce(tot.total, 0.0))
+  FROM net n LEFT JOIN tot USING (case_id, zone, t)
+  UNION ALL
+  SELECT case_id, zone, t, 'surplus', 'surplus_' || CAST(zone AS VARCHAR), NULL, greatest(0.0, -net)
+  FROM net),
+years AS (SELECT DISTINCT case_id, unnest(weather_years) AS year FROM built)"""
+    dispatch = f"""
+WITH {rows}
+SELECT r.case_id, y.year, r.zone, CAST(r.t AS INTEGER) AS t,
+       make_timestamp(y.year, 1, 1, 0, 0, 0) + to_hours(r.t - 1) AS ts, r.variable, r.series, r.mw
+FROM rows r JOIN years y USING (case_id) WHERE y.year IS NOT NULL
+"""
+    price = f"""
+WITH {rows},
+p AS (
+  SELECT r.case_id, r.zone, r.t, b.voll_per_mwh,
+         bool_or(r.variable = 'voll' AND r.mw > 0) AS short,
+         max(r.cost) FILTER (WHERE r.variable IN ('thermal', 'hydro', 'vre') AND r.mw > 0) AS unit_price
+  FROM rows r JOIN built b USING (case_id) GROUP BY ALL)
+SELECT p.case_id, y.year, p.zone, CAST(p.t AS INTEGER) AS t,
+       CASE WHEN p.short THEN p.voll_per_mwh ELSE p.unit_price END AS price
+FROM p JOIN years y USING (case_id) WHERE y.year IS NOT NULL
+"""
+    return dispatch, price
+
+
+MERIT_ORDER_DISPATCH_SQL, ZONE_MARGINAL_COST_SQL = _reference_sql()
