@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcase.functions.columns import (
+    RESULT_FILE_VARIABLES,
     CURTAILMENT_FILE,
     THERMAL_FILE,
     VOLL_MARK,
     VRE_FILE,
     FLOW_FILE,
     folder_year,
+    hour_of_year,
     is_missing,
     nan_to_null,
     zero_if_missing,
@@ -171,6 +173,66 @@ def nse_hour_quantiles(hourly: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99"), "max_mw"))
 
 
+# ---------------------------------------------------------------- long results table
+
+def result_variable(file_name="file_name"):
+    """Short variable name of a result file: thermal, vre, curtailment, charge,
+    discharge or flow; null for other files."""
+    expr = None
+    for name, variable in RESULT_FILE_VARIABLES.items():
+        cond = F.col(file_name) == name
+        expr = F.when(cond, F.lit(variable)) if expr is None else expr.when(cond, F.lit(variable))
+    return expr
+
+
+def results_table(cells: DataFrame) -> DataFrame:
+    """Current cells as the long results table: one row per case, year,
+    variable, series and hour; NaN becomes null."""
+    return (_dated(cells)
+            .select("case_id", "year", result_variable().alias("variable"), "series", "ts",
+                    hour_of_year("ts", "year").alias("hour"),
+                    nan_to_null("mw").alias("mw"), "loaded_at"))
+
+
+def undated_rows(results: DataFrame) -> DataFrame:
+    """Result rows whose folder names no weather year."""
+    return results.filter(folder_year("result_folder").isNull())
+
+
+def ingest_report(results: DataFrame) -> DataFrame:
+    """Rows read, exact repeats and superseded rows dropped, cells kept and rows
+    quarantined, as one aggregated row."""
+    year = folder_year("result_folder")
+    per_row = (results.groupBy(*CELL, "loaded_at", "mw").agg(F.count("*").alias("n"),
+                                                            F.first(year.isNull()).alias("undated")))
+    per_cell = (per_row.groupBy(*CELL)
+                .agg(F.sum("n").alias("n"), F.count("*").alias("distinct_rows"),
+                     F.first("undated").alias("undated")))
+    return per_cell.agg(
+        F.sum("n").alias("rows_read"),
+        F.sum(F.col("n") - F.col("distinct_rows")).alias("exact_repeats"),
+        F.sum(F.when(~F.col("undated"), F.col("distinct_rows") - 1).otherwise(0))
+        .alias("superseded_rows"),
+        F.count(F.when(~F.col("undated"), True)).alias("cells_kept"),
+        F.sum(F.when(F.col("undated"), F.col("n")).otherwise(0)).alias("rows_quarantined"))
+
+
+def merge_current(existing: DataFrame, batch_cells: DataFrame) -> DataFrame:
+    """Merge current cells of a new delivery into the current results table.
+
+    Both sides carry (case_id, year, variable, series, ts, hour, mw,
+    loaded_at). Per cell the later ``loaded_at`` wins and the batch wins a
+    tie, so applying the same batch twice changes nothing.
+    """
+    key = ["case_id", "year", "variable", "series", "ts"]
+    tagged = (existing.withColumn("from_batch", F.lit(0))
+              .unionByName(batch_cells.withColumn("from_batch", F.lit(1))))
+    rank = F.struct("loaded_at", "from_batch")
+    return (tagged.groupBy(*key)
+            .agg(F.max_by(F.struct("hour", "mw", "loaded_at"), rank).alias("kept"))
+            .select(*key, "kept.hour", "kept.mw", "kept.loaded_at"))
+
+
 # ---------------------------------------------------------------- result file totals
 
 def energy_by_file_year(results: DataFrame) -> DataFrame:
@@ -358,3 +420,24 @@ FROM per_cell
 WHERE regexp_extract(result_folder, '(\d{4})', 1) <> ''
 GROUP BY ALL
 """
+
+RESULTS_TABLE_SQL = f"""
+WITH {CURRENT_CELLS_SQL}
+SELECT case_id, year,
+       CASE file_name WHEN 'activepower_thermalstandard' THEN 'thermal' WHEN 'df_ren_dis' THEN 'vre'
+         WHEN 'curtailment' THEN 'curtailment' WHEN 'charge_energyreservoirstorage' THEN 'charge'
+         WHEN 'discharge_energyreservoirstorage' THEN 'discharge' WHEN 'flows' THEN 'flow' END
+         AS variable,
+       series, ts, CAST(date_diff('hour', make_timestamp(year, 1, 1, 0, 0, 0), ts) + 1 AS INTEGER)
+         AS hour,
+       CASE WHEN isnan(mw) THEN NULL ELSE mw END AS mw, loaded_at
+FROM current_cells WHERE year IS NOT NULL
+"""
+
+RESULTS_INGEST_SQL = f"""
+SELECT case_id, year, variable, series, ts, hour, mw FROM ({RESULTS_TABLE_SQL})
+"""
+
+RESULTS_UPSERT_SQL = f"""
+SELECT case_id, year, variable, series, ts, mw, loaded_at FROM ({RESULTS_TABLE_SQL})
+"""
