@@ -35,29 +35,36 @@ def availability_mw(units: DataFrame, unit_hours: DataFrame, study_cases: DataFr
                     (F.col("variability") * F.col("capacity_mw")).alias("available_mw")))
 
 
-def hydro_factors(hydro: DataFrame, unit_hours: DataFrame, study_cases: DataFrame) -> DataFrame:
-    """Both hydro combinations side by side, one row per unit and hour.
+def hydro_factors(hydro: DataFrame, unit_hours: DataFrame, study_cases: DataFrame,
+                  modes=HYDRO_MODES) -> DataFrame:
+    """Hydro combinations side by side, one row per unit and hour.
 
     elementwise: the smaller of variability and budget at each hour (null if
     either is null). lexicographic: the whole series that is smaller at the
     first hour where the two differ, variability on a tie or a null reached
     first. The choice is a per-unit ``min_by`` over the deciding hours, a
-    partial aggregate that never gathers a unit's series in one task.
+    partial aggregate that never gathers a unit's series in one task; it is
+    computed only when that mode is asked for.
     """
     hours = _in_run(unit_hours.select("case_id", "resource", "t", "variability", "energy_budget"),
                     study_cases)
     rows = hours.join(hydro.select("unit_key", "case_id", "resource", "capacity_mw"),
                       ["case_id", "resource"])
     v, b = F.col("variability"), F.col("energy_budget")
-    deciding = v.isNull() | b.isNull() | (v != b)
-    choice = (rows.filter(deciding)
-              .groupBy("unit_key")
-              .agg(F.min_by(v.isNotNull() & b.isNotNull() & (b < v), "t").alias("take_budget")))
-    return (rows.join(choice, "unit_key", "left")
-            .select("unit_key", "case_id", "resource", "t", "capacity_mw",
-                    F.when(v.isNotNull() & b.isNotNull(), F.least(v, b)).alias("elementwise"),
-                    F.when(F.coalesce("take_budget", F.lit(False)), b).otherwise(v)
-                    .alias("lexicographic")))
+    out = ["unit_key", "case_id", "resource", "t", "capacity_mw"]
+    if "elementwise" in modes:
+        rows = rows.withColumn("elementwise", F.when(v.isNotNull() & b.isNotNull(), F.least(v, b)))
+        out.append("elementwise")
+    if "lexicographic" in modes:
+        deciding = v.isNull() | b.isNull() | (v != b)
+        choice = (rows.filter(deciding)
+                  .groupBy("unit_key")
+                  .agg(F.min_by(v.isNotNull() & b.isNotNull() & (b < v), "t").alias("take_budget")))
+        rows = (rows.join(choice, "unit_key", "left")
+                .withColumn("lexicographic",
+                            F.when(F.coalesce("take_budget", F.lit(False)), b).otherwise(v)))
+        out.append("lexicographic")
+    return rows.select(*out)
 
 
 def hydro_availability(hydro: DataFrame, unit_hours: DataFrame, study_cases: DataFrame,
@@ -67,7 +74,7 @@ def hydro_availability(hydro: DataFrame, unit_hours: DataFrame, study_cases: Dat
     for m in modes:
         if m not in HYDRO_MODES:
             raise ValueError(f"hydro mode must be one of {HYDRO_MODES}, not {m!r}")
-    wide = hydro_factors(hydro, unit_hours, study_cases)
+    wide = hydro_factors(hydro, unit_hours, study_cases, modes)
     long = wide.unpivot(["unit_key", "case_id", "resource", "t", "capacity_mw"],
                         modes, "mode", "factor")
     return long.select("unit_key", "case_id", "resource", "mode", "t", "factor",

@@ -72,6 +72,20 @@ def fuel_price_average(fuel_prices: DataFrame) -> DataFrame:
                            F.col("total") / F.col("n")).alias("price")))
 
 
+def _thermal_curves(plant_units: DataFrame) -> DataFrame:
+    """Thermal rows of cases without a second fuel segment, with their curve."""
+    thermal = plant_units.filter(F.col("kind") == "Thermal")
+    forms = (thermal.groupBy("case_id")
+             .agg(F.count("pwfu_heat_rate_mmbtu_per_mwh_2").alias("n_seg2"),
+                  F.count("heat_rate_mmbtu_per_mwh").alias("n_plain")))
+    plain = F.col("n_plain") > 0
+    return (thermal.join(forms.filter(F.col("n_seg2") == 0), "case_id")
+            .withColumn("heat_rate", F.when(plain, F.col("heat_rate_mmbtu_per_mwh"))
+                        .otherwise(F.col("pwfu_heat_rate_mmbtu_per_mwh_1")))
+            .withColumn("no_load_fuel", F.when(plain, F.lit(0.0))
+                        .otherwise(F.col("pwfu_fuel_usage_zero_load_mmbtu_per_h"))))
+
+
 def heat_rate_curve(plant_units: DataFrame) -> DataFrame:
     """Linear fuel curve of each thermal unit.
 
@@ -79,44 +93,79 @@ def heat_rate_curve(plant_units: DataFrame) -> DataFrame:
     of the case has one, else the first piecewise segment and the zero-load
     fuel use. A case with a second segment gets no curve.
     """
-    thermal = plant_units.filter(F.col("kind") == "Thermal")
-    forms = (thermal.groupBy("case_id")
-             .agg(F.count("pwfu_heat_rate_mmbtu_per_mwh_2").alias("n_seg2"),
-                  F.count("heat_rate_mmbtu_per_mwh").alias("n_plain")))
-    plain = F.col("n_plain") > 0
-    return (thermal.join(forms.filter(F.col("n_seg2") == 0), "case_id")
-            .select("unit_key", "case_id", "resource",
-                    F.when(plain, F.col("heat_rate_mmbtu_per_mwh"))
-                    .otherwise(F.col("pwfu_heat_rate_mmbtu_per_mwh_1")).alias("heat_rate"),
-                    F.when(plain, F.lit(0.0))
-                    .otherwise(F.col("pwfu_fuel_usage_zero_load_mmbtu_per_h"))
-                    .alias("no_load_fuel")))
+    return _thermal_curves(plant_units).select("unit_key", "case_id", "resource", "heat_rate",
+                                               "no_load_fuel")
+
+
+def thermal_costs(plant_units: DataFrame, unit_capacity: DataFrame,
+                  fuel_prices: DataFrame) -> DataFrame:
+    """Thermal units with capacity, fuel curve, fuel price and marginal cost:
+    what dispatch and costing need, without the type-code lookups."""
+    prices = fuel_price_average(fuel_prices).withColumnRenamed("price", "fuel_price")
+    return (_thermal_curves(plant_units)
+            .join(first_capacity(unit_capacity), ["case_id", "resource"], "left")
+            .join(prices, ["case_id", "fuel"], "left")
+            .withColumn("capacity_mw", F.col("end_cap_mw"))
+            .withColumn("marginal_cost", F.col("heat_rate") * F.col("fuel_price")))
 
 
 def thermal_units(plant_units: DataFrame, unit_capacity: DataFrame,
                   type_mappings: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     """Thermal generator records with fuel curve, fuel price and marginal cost."""
-    units = _units_with_capacity(plant_units, unit_capacity, "Thermal")
-    curve = heat_rate_curve(plant_units).select("unit_key", "heat_rate", "no_load_fuel")
     maps = mapping_lookup(type_mappings)
-    prices = fuel_price_average(fuel_prices).withColumnRenamed("price", "fuel_price")
-    out = (units.join(curve, "unit_key")
-           .join(prices, ["case_id", "fuel"], "left")
+    out = (thermal_costs(plant_units, unit_capacity, fuel_prices)
            .join(_mapping(maps, "mover", "resource", "prime_mover"), ["case_id", "resource"], "left")
            .join(_mapping(maps, "fuel", "fuel", "fuel_type"), ["case_id", "fuel"], "left"))
     return out.select(
-        "unit_key", "case_id", "resource", "zone",
-        F.col("end_cap_mw").alias("capacity_mw"),
+        "unit_key", "case_id", "resource", "zone", "capacity_mw",
         F.col("min_power").alias("min_pu"),
         F.lit(1.0).alias("max_pu"),
         (F.col("ramp_up_percentage") / MINUTES_PER_HOUR).alias("ramp_up"),
         (F.col("ramp_dn_percentage") / MINUTES_PER_HOUR).alias("ramp_dn"),
         (F.col("start_cost_per_mw") * F.col("end_cap_mw")).alias("start_cost"),
-        "up_time", "down_time", "heat_rate", "no_load_fuel", "fuel_price",
-        (F.col("heat_rate") * F.col("fuel_price")).alias("marginal_cost"),
+        "up_time", "down_time", "heat_rate", "no_load_fuel", "fuel_price", "marginal_cost",
         "prime_mover", "fuel_type")
 
 
+def profile_units(plant_units: DataFrame, unit_capacity: DataFrame) -> DataFrame:
+    """Renewable and customer-solar units, whose output follows an hourly
+    profile: unit_key, case_id, resource, zone, kind ('vre' or 'must_run'),
+    capacity_mw and marginal_cost."""
+    vre = F.col("kind") == "Vre"
+    pv = (F.col("kind") == "Must_run") & F.col("resource").contains(CUSTOMER_PV_MARK)
+    return (plant_units.filter(vre | pv)
+            .join(first_capacity(unit_capacity), ["case_id", "resource"], "left")
+            .select("unit_key", "case_id", "resource", "zone",
+                    F.when(vre, F.lit("vre")).otherwise(F.lit("must_run")).alias("kind"),
+                    F.col("end_cap_mw").alias("capacity_mw"),
+                    F.when(vre, F.col("var_om_cost_per_mwh")).otherwise(F.lit(0.0))
+                    .alias("marginal_cost")))
+
+
+def resource_costs(plant_units: DataFrame, fuel_prices: DataFrame, zones: DataFrame,
+                   study_cases: DataFrame) -> DataFrame:
+    """Zone and linear costs of every resource of resource_catalog except
+    customer solar: case_id, kind, resource, zone, marginal_cost, charge_cost,
+    no_load_cost (thermal no-load fuel cost per running hour)."""
+    prices = fuel_price_average(fuel_prices).withColumnRenamed("price", "fuel_price")
+    none = F.lit(None).cast("double")
+    thermal = (_thermal_curves(plant_units).join(prices, ["case_id", "fuel"], "left")
+               .select("case_id", F.lit("thermal").alias("kind"), "resource", "zone",
+                       (F.col("heat_rate") * F.col("fuel_price")).alias("marginal_cost"),
+                       none.alias("charge_cost"),
+                       (F.col("no_load_fuel") * F.col("fuel_price")).alias("no_load_cost")))
+    kinds = F.col("kind")
+    others = (plant_units.filter(kinds.isin("Vre", "Hydro", "Storage"))
+              .select("case_id", F.lower(kinds).alias("kind"), "resource", "zone",
+                      F.col("var_om_cost_per_mwh").alias("marginal_cost"),
+                      F.when(kinds == "Storage", F.col("var_om_cost_per_mwh_in")).alias("charge_cost"),
+                      none.alias("no_load_cost")))
+    voll = (voll_units(zones, study_cases)
+            .select("case_id", F.lit("voll").alias("kind"), "resource", "zone", "marginal_cost",
+                    none.alias("charge_cost"), none.alias("no_load_cost")))
+    return thermal.unionByName(others).unionByName(voll)
+
+
 def vre_units(plant_units: DataFrame, unit_capacity: DataFrame,
               type_mappings: DataFrame) -> DataFrame:
     """Curtailable renewable records costed at variable O&M."""

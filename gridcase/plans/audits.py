@@ -23,7 +23,8 @@ def capacity_factor(spark: SparkSession, root: str) -> DataFrame:
 
 def curtailment(spark: SparkSession, root: str) -> DataFrame:
     m = CaseModel(spark, root)
-    return A.curtailment(_results(m), m.vre, m.availability)
+    vre = m.profile_units.filter(F.col("kind") == "vre")
+    return A.curtailment(_results(m), vre, m.availability)
 
 
 def ramp_check(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +44,7 @@ def fuel_burn_by_fuel(spark: SparkSession, root: str) -> DataFrame:
 
 def production_cost(spark: SparkSession, root: str) -> DataFrame:
     m = CaseModel(spark, root)
-    return A.production_cost(_results(m), m.catalog, m.thermal)
+    return A.production_cost(_results(m), m.costs)
 
 
 def flow_limit_check(spark: SparkSession, root: str) -> DataFrame:
@@ -63,8 +64,9 @@ def interface_flow_check(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_balance(spark: SparkSession, root: str) -> DataFrame:
     m = CaseModel(spark, root)
-    must_run = m.availability.join(m.must_run.select("unit_key", "zone"), "unit_key")
-    return A.zone_balance(_results(m), m.tables.study_cases, m.zones, m.catalog, m.lines,
+    must_run = m.availability.join(
+        m.profile_units.filter(F.col("kind") == "must_run").select("unit_key", "zone"), "unit_key")
+    return A.zone_balance(_results(m), m.tables.study_cases, m.zones, m.costs, m.lines,
                           must_run, m.load)
 
 
@@ -78,7 +80,8 @@ def regulation_headroom(spark: SparkSession, root: str) -> DataFrame:
                   .join(first_capacity(t.unit_capacity), ["case_id", "resource"], "left")
                   .select("unit_key", "end_cap_mw"))
     hydro = m.hydro_availability("elementwise").select("unit_key", "t", "available_mw")
-    vre = (m.availability.join(m.vre.select("unit_key"), "unit_key", "left_semi")
+    vre = (m.availability.join(m.profile_units.filter(F.col("kind") == "vre").select("unit_key"),
+                               "unit_key", "left_semi")
            .select("unit_key", "t", "available_mw"))
     return A.regulation_headroom(_results(m), t.study_cases, eligible, capacities, hydro, vre,
                                  m.regulation)

@@ -133,7 +133,8 @@ def merit_order_study(spark: SparkSession, root: str, target: str | None = None)
     else:
         written = spark.createDataFrame([], DISPATCH_SCHEMA)
     written = written.join(case_years, ["case_id", "year"], "left_semi")
-    return study_report(written, m.load, m.availability, m.vre, case_years)
+    vre = m.profile_units.filter(F.col("kind") == "vre")
+    return study_report(written, m.load, m.availability, vre, case_years)
 
 
 DISPATCH_SCHEMA = ("zone int, t int, ts timestamp_ntz, variable string, series string, "

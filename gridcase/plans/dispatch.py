@@ -15,12 +15,11 @@ def dispatch_inputs(m: CaseModel) -> dict:
     hydro = (m.hydro_availability("elementwise")
              .join(m.hydro.select("unit_key", "zone", F.col("marginal_cost").alias("cost")),
                    "unit_key"))
-    vre = (m.availability
-           .join(m.vre.select("unit_key", "zone", F.col("marginal_cost").alias("cost")),
-                 "unit_key"))
-    must_run = (m.availability
-                .join(m.must_run.select("unit_key", "zone"), "unit_key"))
-    return dict(study_cases=cases, zones=m.zones, thermal=m.thermal, hydro_hourly=hydro,
+    units = m.profile_units.select("unit_key", "zone", "kind", F.col("marginal_cost").alias("cost"))
+    profiled = m.availability.join(units, "unit_key")
+    vre = profiled.filter(F.col("kind") == "vre")
+    must_run = profiled.filter(F.col("kind") == "must_run")
+    return dict(study_cases=cases, zones=m.zones, thermal=m.thermal_costs, hydro_hourly=hydro,
                 vre_hourly=vre, load=m.load, must_run_hourly=must_run)
 
 

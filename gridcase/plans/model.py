@@ -93,9 +93,19 @@ class CaseModel:
     # hourly series
     @cached_property
     def profile_units(self) -> DataFrame:
-        """VRE and must-run units, whose output follows an hourly profile."""
-        cols = ["unit_key", "case_id", "resource", "zone", "capacity_mw"]
-        return self.vre.select(*cols).unionByName(self.must_run.select(*cols))
+        """VRE and customer-solar units, whose output follows an hourly profile."""
+        return RS.profile_units(self.tables.plant_units, self.tables.unit_capacity)
+
+    @cached_property
+    def thermal_costs(self) -> DataFrame:
+        t = self.tables
+        return RS.thermal_costs(t.plant_units, t.unit_capacity, t.fuel_prices)
+
+    @cached_property
+    def costs(self) -> DataFrame:
+        """Zone and costs of every dispatchable resource, lost load included."""
+        t = self.tables
+        return RS.resource_costs(t.plant_units, t.fuel_prices, self.zones, t.study_cases)
 
     @cached_property
     def availability(self) -> DataFrame:
