@@ -1,0 +1,270 @@
+"""Reading a capacity-expansion case from its folder of header CSV files.
+
+A case folder holds resource files (``resources/*.csv``), capacity results
+(``results/*.csv``), system files (``system/*.csv``) and key/value mappings.
+Each file is read on its own, with its own header, and columns are taken by
+name, so files with extra or reordered columns read the same. Row position
+carries meaning (zone and line ids, hours, "the first row"), so every file
+gets an exact 1-based row number (see ``with_row_numbers``). Wide hourly files
+(one column per resource or zone) are unpivoted to long rows straight after
+the read. The result is the same set of tables a Parquet study holds, for one
+case, so every job of the library runs on it unchanged.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gridcase.sources.tables import TABLE_SCHEMAS
+from gridcase.sources.writers import path_exists
+
+RESOURCE_FILES = ("Thermal", "Vre", "Hydro", "Storage", "Must_run")
+OPTIONAL_FILES = ("resources/Must_run.csv", "results/network_expansion.csv")
+MAPPING_FILES = {"mover": "MoverTypesMapping.csv", "fuel": "FuelMapping.csv",
+                 "storage": "StorageMapping.csv", "renewable": "RenewableMapping.csv"}
+# Column of an hourly file that numbers the hours rather than naming a series.
+TIME_INDEX_COLUMN = "Time_Index"
+
+
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """Add ``row_no``: the 1-based position of each row in its source file.
+
+    Within one input split Spark reads rows in file order and
+    ``monotonically_increasing_id`` rises with them; splits of a file are
+    ordered by their byte offset. Row numbers are the count of rows in
+    earlier splits plus the position within the split. Only the per-split
+    counts (one row per split) are aggregated and joined back.
+    """
+    tagged = (df.withColumn("_file", F.col("_metadata.file_path"))
+              .withColumn("_start", F.col("_metadata.file_block_start"))
+              .withColumn("_id", F.monotonically_increasing_id()))
+    splits = (tagged.groupBy("_file", "_start")
+              .agg(F.min("_id").alias("_first"), F.count("*").alias("_n")))
+    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_start")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
+    return (tagged.join(F.broadcast(splits.select("_file", "_start", "_first", "_before")),
+                        ["_file", "_start"])
+            .withColumn("row_no", F.col("_before") + F.col("_id") - F.col("_first") + 1)
+            .drop("_file", "_start", "_id", "_first", "_before"))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One header CSV, every column as text, with its row numbers."""
+    df = (spark.read.option("header", True).option("enforceSchema", False)
+          .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    return with_row_numbers(df)
+
+
+def _col(df: DataFrame, name: str, kind: str = "double", alias: str | None = None):
+    """Column ``name`` cast to ``kind``; null when the file lacks the column."""
+    alias = alias or name.lower()
+    if name in df.columns:
+        text = F.nullif(F.trim(F.col(f"`{name}`")), F.lit(""))
+        return (text if kind == "string" else text.try_cast(kind)).alias(alias)
+    return F.lit(None).cast(kind).alias(alias)
+
+
+def _unpivot_hours(df: DataFrame, series_name: str, value_name: str) -> DataFrame:
+    """Wide hourly file to (t, series, value); t is the row number."""
+    series = [c for c in df.columns if c not in ("row_no", TIME_INDEX_COLUMN)]
+    typed = df.select(F.col("row_no").cast("int").alias("t"),
+                      *[F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")).try_cast("double").alias(c)
+                        for c in series])
+    return typed.unpivot(["t"], series, series_name, value_name)
+
+
+class CaseFolder:
+    """The tables of one case read from its folder.
+
+    ``weather_years`` and ``hours_per_year`` are run settings that the folder
+    does not hold; ``case_id`` keys every table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, case_id: int,
+                 weather_years: list[int], hours_per_year: int, case_name: str | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.case_id = case_id
+        self.weather_years = list(weather_years)
+        self.hours_per_year = hours_per_year
+        self.case_name = case_name or os.path.basename(self.folder)
+
+    def _path(self, rel: str) -> str:
+        return os.path.join(self.folder, rel)
+
+    def _read(self, rel: str) -> DataFrame | None:
+        """A file of the folder; None for an optional file that is absent."""
+        path = self._path(rel)
+        if rel in OPTIONAL_FILES and not path_exists(self.spark, path):
+            return None
+        return read_csv(self.spark, path)
+
+    def _case(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("case_id", F.lit(self.case_id).cast("bigint"))
+
+    def _empty(self, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+
+    def _finish(self, df: DataFrame, table: str) -> DataFrame:
+        schema = self._empty(table).schema
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    # ------------------------------------------------------------ tables
+
+    def plant_units(self) -> DataFrame:
+        frames = []
+        for index, kind in enumerate(RESOURCE_FILES):
+            df = self._read(f"resources/{kind}.csv")
+            if df is None:
+                continue
+            frames.append(df.select(
+                (F.lit(self.case_id * 10_000_000 + index * 1_000_000) + F.col("row_no"))
+                .alias("unit_key"),
+                F.lit(kind).alias("kind"), "row_no",
+                _col(df, "Resource", "string", "resource"), _col(df, "Zone", "int", "zone"),
+                _col(df, "Technology", "string", "technology"), _col(df, "Fuel", "string", "fuel"),
+                _col(df, "Heat_Rate_MMBTU_per_MWh"), _col(df, "PWFU_Heat_Rate_MMBTU_per_MWh_1"),
+                _col(df, "PWFU_Heat_Rate_MMBTU_per_MWh_2"),
+                _col(df, "PWFU_Fuel_Usage_Zero_Load_MMBTU_per_h"),
+                _col(df, "Min_Power"), _col(df, "Ramp_Up_Percentage"),
+                _col(df, "Ramp_Dn_Percentage"), _col(df, "Start_Cost_per_MW"),
+                _col(df, "Up_Time"), _col(df, "Down_Time"), _col(df, "Var_OM_Cost_per_MWh"),
+                _col(df, "Var_OM_Cost_per_MWh_In"), _col(df, "Eff_Up"), _col(df, "Eff_Down"),
+                _col(df, "Reg_Max"), _col(df, "Rsv_Max")))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return self._finish(self._case(out), "plant_units")
+
+    def unit_capacity(self) -> DataFrame:
+        df = self._read("results/capacity.csv")
+        return self._finish(self._case(df.select(
+            "row_no", _col(df, "Resource", "string", "resource"),
+            _col(df, "EndCap", "double", "end_cap_mw"),
+            _col(df, "EndEnergyCap", "double", "end_energy_cap_mwh"))), "unit_capacity")
+
+    def line_expansion(self) -> DataFrame:
+        df = self._read("results/network_expansion.csv")
+        if df is None:
+            return self._empty("line_expansion")
+        return self._finish(self._case(df.select(
+            "row_no", _col(df, "Line", "int", "line_no"),
+            _col(df, "New_Trans_Capacity", "double", "new_trans_capacity_mw"))), "line_expansion")
+
+    def grid_zones(self) -> DataFrame:
+        df = self._read("system/Network.csv")
+        first = df.columns[0]
+        return self._finish(self._case(df.select(
+            (F.lit(self.case_id * 10_000) + F.col("row_no")).alias("zone_key"),
+            F.col("row_no").alias("zone_no"),
+            _col(df, first, "string", "zone_name"),
+            _col(df, "Network_zones", "string", "network_zone"))), "grid_zones")
+
+    def grid_lines(self) -> DataFrame:
+        df = self._read("system/Network.csv")
+        return self._finish(self._case(df.select(
+            (F.lit(self.case_id * 10_000) + F.col("row_no")).alias("line_key"),
+            _col(df, "Network_Lines", "int", "line_no"), _col(df, "Start_Zone", "int", "start_zone"),
+            _col(df, "End_Zone", "int", "end_zone"),
+            _col(df, "Line_Max_Flow_MW", "double", "line_max_flow_mw"),
+            _col(df, "Profile_Forward", "double", "profile_forward"),
+            _col(df, "Profile_Reverse", "double", "profile_reverse"))), "grid_lines")
+
+    def flow_groups(self) -> DataFrame:
+        df = self._read("system/Simultaneous_Flow_Constraints.csv")
+        return self._finish(self._case(df.select(
+            "row_no", _col(df, "Simultaneous Flow Group", "string", "group_name"),
+            _col(df, "Line_Number", "int", "line_number"),
+            _col(df, "Direction", "string", "direction"),
+            _col(df, "limit_MW", "double", "limit_mw"))), "flow_groups")
+
+    def type_mappings(self) -> DataFrame:
+        frames = []
+        for mapping, rel in MAPPING_FILES.items():
+            df = self._read(rel)
+            frames.append(df.select(F.lit(mapping).alias("mapping"), "row_no",
+                                    _col(df, "Key", "string", "map_key"),
+                                    _col(df, "Value", "string", "map_value")))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return self._finish(self._case(out), "type_mappings")
+
+    def fuel_prices(self) -> DataFrame:
+        df = self._read("system/Fuels_data.csv")
+        fuels = [c for c in df.columns[1:] if c != "row_no"]
+        typed = df.select((F.col("row_no") - 1).cast("int").alias("row_no"),
+                          *[F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")).try_cast("double").alias(c)
+                            for c in fuels])
+        long = typed.unpivot(["row_no"], fuels, "fuel", "price")
+        return self._finish(self._case(long), "fuel_prices")
+
+    def unit_hours(self) -> DataFrame:
+        variability = _unpivot_hours(self._read("system/Generators_variability.csv"),
+                                     "resource", "variability")
+        budget = _unpivot_hours(self._read("system/Hourly_energy_budget.csv"),
+                                "resource", "energy_budget")
+        return self._finish(self._case(variability.join(budget, ["resource", "t"], "left")),
+                            "unit_hours")
+
+    def zone_demand(self) -> DataFrame:
+        df = self._read("system/Demand_data.csv")
+        demand = [c for c in df.columns if c.startswith("Demand_MW_z")]
+        typed = df.select(F.col("row_no").cast("int").alias("t"),
+                          *[F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")).try_cast("double").alias(c)
+                            for c in demand])
+        long = typed.unpivot(["t"], demand, "series", "demand_mw")
+        return self._finish(self._case(long), "zone_demand")
+
+    def study_cases(self) -> DataFrame:
+        """The case's settings: value of lost load and regulation fraction from
+        row 1 of their files, reserve zones in file order, and the run settings."""
+        demand = self._read("system/Demand_data.csv")
+        reserves = self._read("system/Operational_reserves.csv")
+        zones = self._read("oprsv_zones.csv")
+        key = F.lit(self.case_id).cast("bigint").alias("case_id")
+        voll = demand.filter(F.col("row_no") == 1).select(
+            key, _col(demand, "Voll", "double", "voll_per_mwh"))
+        reg = reserves.filter(F.col("row_no") == 1).select(
+            key, _col(reserves, "Reg_Req_Percent_Demand", "double", "reg_req_percent_demand"))
+        listed = zones.groupBy(key).agg(
+            F.sort_array(F.collect_list(F.struct("row_no", _col(zones, "Zone", "int", "z"))))
+            .alias("pairs"))
+        years = F.array(*[F.lit(y).cast("int") for y in self.weather_years])
+        return self._finish(
+            voll.join(reg, "case_id", "left").join(listed, "case_id", "left").select(
+                "case_id", F.lit(self.case_name).alias("case_name"), years.alias("weather_years"),
+                F.lit(self.hours_per_year).cast("int").alias("hours_per_year"),
+                "voll_per_mwh", "reg_req_percent_demand",
+                F.coalesce(F.transform("pairs", lambda p: p["z"]), F.array().cast("array<int>"))
+                .alias("reserve_zones"),
+                F.lit(None).cast("timestamp").alias("submitted_at")),
+            "study_cases")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All study tables of the case, by name; no dispatch results."""
+        return {
+            "study_cases": self.study_cases(), "grid_zones": self.grid_zones(),
+            "grid_lines": self.grid_lines(), "line_expansion": self.line_expansion(),
+            "flow_groups": self.flow_groups(), "plant_units": self.plant_units(),
+            "unit_capacity": self.unit_capacity(), "type_mappings": self.type_mappings(),
+            "fuel_prices": self.fuel_prices(), "unit_hours": self.unit_hours(),
+            "zone_demand": self.zone_demand(),
+            "dispatch_results": self._empty("dispatch_results"),
+        }
+
+
+def import_case_folder(spark: SparkSession, folder: str, study_root: str, case_id: int,
+                       weather_years: list[int], hours_per_year: int) -> None:
+    """Read a case folder and append its tables to a Parquet study at ``study_root``.
+
+    Re-importing a case with the same id adds its rows again; import each
+    case once, or into a fresh study root.
+    """
+    case = CaseFolder(spark, folder, case_id, weather_years, hours_per_year)
+    for name, df in case.tables().items():
+        df.write.mode("append").parquet(os.path.join(study_root, f"{name}.parquet"))
