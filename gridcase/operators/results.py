@@ -199,22 +199,35 @@ def undated_rows(results: DataFrame) -> DataFrame:
     return results.filter(folder_year("result_folder").isNull())
 
 
-def ingest_report(results: DataFrame) -> DataFrame:
+def cell_statistics(results: DataFrame) -> DataFrame:
+    """Current cells with their row counts, after one shuffle on the cell key.
+
+    Adds ``n_rows`` (rows delivered for the cell) and ``n_distinct`` (distinct
+    rows among them) to the current-cell columns, so the ingest report needs
+    no second pass over the raw rows.
+    """
+    per_row = (results.repartition(*CELL)
+               .groupBy(*CELL, "loaded_at", "mw").agg(F.count("*").alias("n")))
+    per_delivery = (per_row.groupBy(*CELL, "loaded_at")
+                    .agg(F.max("mw").alias("mw"), F.sum("n").alias("n_rows"),
+                         F.count("*").alias("n_distinct")))
+    return (per_delivery.groupBy(*CELL)
+            .agg(F.max("loaded_at").alias("loaded_at"),
+                 F.max_by("mw", "loaded_at").alias("mw"),
+                 F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"))
+            .withColumn("year", folder_year("result_folder")))
+
+
+def ingest_report(stats: DataFrame) -> DataFrame:
     """Rows read, exact repeats and superseded rows dropped, cells kept and rows
-    quarantined, as one aggregated row."""
-    year = folder_year("result_folder")
-    per_row = (results.groupBy(*CELL, "loaded_at", "mw").agg(F.count("*").alias("n"),
-                                                            F.first(year.isNull()).alias("undated")))
-    per_cell = (per_row.groupBy(*CELL)
-                .agg(F.sum("n").alias("n"), F.count("*").alias("distinct_rows"),
-                     F.first("undated").alias("undated")))
-    return per_cell.agg(
-        F.sum("n").alias("rows_read"),
-        F.sum(F.col("n") - F.col("distinct_rows")).alias("exact_repeats"),
-        F.sum(F.when(~F.col("undated"), F.col("distinct_rows") - 1).otherwise(0))
-        .alias("superseded_rows"),
-        F.count(F.when(~F.col("undated"), True)).alias("cells_kept"),
-        F.sum(F.when(F.col("undated"), F.col("n")).otherwise(0)).alias("rows_quarantined"))
+    quarantined, as one aggregated row of ``cell_statistics``."""
+    dated = F.col("year").isNotNull()
+    return stats.agg(
+        F.sum("n_rows").alias("rows_read"),
+        F.sum(F.col("n_rows") - F.col("n_distinct")).alias("exact_repeats"),
+        F.sum(F.when(dated, F.col("n_distinct") - 1).otherwise(0)).alias("superseded_rows"),
+        F.count(F.when(dated, True)).alias("cells_kept"),
+        F.sum(F.when(~dated, F.col("n_rows")).otherwise(0)).alias("rows_quarantined"))
 
 
 def merge_current(existing: DataFrame, batch_cells: DataFrame) -> DataFrame:

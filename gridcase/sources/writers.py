@@ -16,8 +16,12 @@ from gridcase.session import job_dir
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite")
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    A rebalance on the partition columns lets adaptive execution gather each
+    table partition into few files and split one that is too large for a task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
