@@ -56,3 +56,19 @@ def test_model_matches_sql_on_small(spark, duck_small, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES, ids=IDS)
 def test_model_matches_sql_on_odd(spark, duck_odd, job, sql, key):
     check_against_sql(job(spark, os.path.join(data_dir(), "odd")), duck_odd, sql, key)
+
+
+def test_net_load_quantiles_within_one_percent(spark):
+    import math
+    net = M.net_load_by_hour(spark, sf_dir("sf0.01")).toPandas()
+    q = M.net_load_quantiles(spark, sf_dir("sf0.01")).toPandas().set_index(["case_id", "zone"])
+    assert len(q) == net.groupby(["case_id", "zone"]).ngroups
+    for key, grp in net.groupby(["case_id", "zone"]):
+        values = sorted(grp["net_load_mw"])
+        n = len(values)
+        row = q.loc[key]
+        assert row["n"] == n
+        for col, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            target, slack = math.ceil(p * n), max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack, (key, col)
