@@ -26,12 +26,6 @@ def case_years(study_cases: DataFrame) -> DataFrame:
             .filter(F.col("year").isNotNull()))
 
 
-def run_hours(study_cases: DataFrame) -> DataFrame:
-    """(case_id, t) for t = 1..hours_per_year of each case."""
-    return study_cases.select(
-        "case_id", F.explode(F.sequence(F.lit(1), F.col("hours_per_year"))).alias("t"))
-
-
 def _year_hours(study_cases: DataFrame) -> DataFrame:
     years = case_years(study_cases).filter(F.col("hours_per_year") >= 1)
     return years.select("case_id", "year", "hours_per_year",

@@ -111,11 +111,6 @@ def case_validation(study_cases: DataFrame, grid_zones: DataFrame, zones: DataFr
             .distinct())
 
 
-def validation_summary(violations: DataFrame) -> DataFrame:
-    """Violation count per case."""
-    return violations.groupBy("case_id").agg(F.count("*").alias("n_violations"))
-
-
 def _reference_sql():
     from gridcase.operators.network import LINE_LIMITS_SQL
     from gridcase.operators.resources import MAPPING_LOOKUP_SQL, _ZONES_SQL
