@@ -37,6 +37,11 @@ def storage_state_of_charge(spark: SparkSession, root: str) -> DataFrame:
     return A.storage_state_of_charge(_results(m), m.storage)
 
 
+def storage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    m = CaseModel(spark, root)
+    return A.storage_cycles(_results(m), m.storage)
+
+
 def fuel_burn_by_fuel(spark: SparkSession, root: str) -> DataFrame:
     m = CaseModel(spark, root)
     return A.fuel_burn_by_fuel(_results(m), m.curves, m.tables.plant_units, m.fuel_prices)
