@@ -33,12 +33,41 @@ from gridcase.functions.columns import (
 CELL = ["case_id", "result_folder", "file_name", "series", "ts"]
 
 
+def is_current_table(results: DataFrame) -> bool:
+    """Whether ``results`` is the ingested current-results table (one row per
+    current cell, with ``variable`` and ``year``) rather than delivered rows."""
+    return "variable" in results.columns and "result_folder" not in results.columns
+
+
+def file_of_variable(variable="variable"):
+    """Result file name of a short variable name; inverse of ``result_variable``."""
+    expr = None
+    for name, short in RESULT_FILE_VARIABLES.items():
+        cond = F.col(variable) == short
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
 def current_cells(results: DataFrame, files=None, series_filter=None) -> DataFrame:
     """Current value of each result cell, with its weather year.
 
-    ``files`` and ``series_filter`` narrow the rows before the shuffle.
+    ``results`` is either delivered rows (dispatch_results) or the ingested
+    current-results table. Delivered rows are reduced with one shuffle on the
+    cell key; the ingested table already holds one row per current cell, so it
+    is only projected — reports on it need no shuffle for deduplication and
+    prune partitions by case and year. ``files`` and ``series_filter`` narrow
+    the rows before any shuffle.
     Output: case_id, result_folder, file_name, series, ts, year, mw, loaded_at.
     """
+    if is_current_table(results):
+        rows = results.select("case_id", F.lit(None).cast("string").alias("result_folder"),
+                              file_of_variable().alias("file_name"), "series", "ts", "year", "mw",
+                              "loaded_at")
+        if files is not None:
+            rows = rows.filter(F.col("file_name").isin(*files))
+        if series_filter is not None:
+            rows = rows.filter(series_filter)
+        return rows
     rows = results
     if files is not None:
         rows = rows.filter(F.col("file_name").isin(*files))
@@ -53,6 +82,14 @@ def current_cells(results: DataFrame, files=None, series_filter=None) -> DataFra
     return latest.withColumn("year", folder_year("result_folder"))
 
 
+def result_case_years(results: DataFrame) -> DataFrame:
+    """(case_id, year) of every weather year with results; a partial aggregate
+    of two narrow columns, never a shuffle of whole rows."""
+    year = F.col("year") if is_current_table(results) else folder_year("result_folder")
+    return (results.select("case_id", year.alias("year"))
+            .filter(F.col("year").isNotNull()).distinct())
+
+
 def _dated(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("year").isNotNull())
 
@@ -70,12 +107,16 @@ def unserved_energy_by_year(results: DataFrame) -> DataFrame:
     that have a thermal file at all come from a separate partial aggregate of
     three narrow columns, so a case-year without lost load still reports 0.
     """
+    if is_current_table(results):
+        cells = current_cells(results, files=[THERMAL_FILE])
+        return (_dated(cells).groupBy("case_id", "year")
+                .agg(F.sum(F.when(_is_voll(), zero_if_missing("mw")).otherwise(F.lit(0.0)))
+                     .alias("nse_mwh")))
     thermal = results.filter(F.col("file_name") == THERMAL_FILE)
     voll = current_cells(thermal, series_filter=_is_voll())
     energy = (_dated(voll).groupBy("case_id", "year")
               .agg(F.sum(zero_if_missing("mw")).alias("nse_mwh")))
-    present = (thermal.select("case_id", folder_year("result_folder").alias("year"))
-               .filter(F.col("year").isNotNull())
+    present = (result_case_years(thermal)
                .groupBy("case_id", "year").agg(F.lit(0.0).alias("nse_mwh")))
     return (energy.unionByName(present)
             .groupBy("case_id", "year").agg(F.sum("nse_mwh").alias("nse_mwh")))
@@ -91,7 +132,7 @@ def unserved_energy_by_hour(results: DataFrame) -> DataFrame:
 
 def voll_series_filter(results: DataFrame, text: str = VOLL_MARK) -> DataFrame:
     """Current cells of the thermal file whose series contains ``text``."""
-    cells = current_cells(results.filter(F.col("file_name") == THERMAL_FILE),
+    cells = current_cells(results, files=[THERMAL_FILE],
                           series_filter=F.col("series").contains(text))
     return _dated(cells).select("case_id", "year", "series", "ts",
                                 nan_to_null("mw").alias("mw"))
@@ -100,7 +141,7 @@ def voll_series_filter(results: DataFrame, text: str = VOLL_MARK) -> DataFrame:
 def nse_by_zone_year(results: DataFrame) -> DataFrame:
     """Unserved energy per case, weather year and zone from ``VoLL_<zone>`` series."""
     pattern = r"^VoLL_(\d+)$"
-    cells = current_cells(results.filter(F.col("file_name") == THERMAL_FILE),
+    cells = current_cells(results, files=[THERMAL_FILE],
                           series_filter=F.col("series").rlike(pattern))
     mw = zero_if_missing("mw")
     return (_dated(cells)
@@ -276,8 +317,11 @@ def curtailment_rate(results: DataFrame) -> DataFrame:
 def result_redeliveries(results: DataFrame) -> DataFrame:
     """Repeated rows, redelivered cells and changed values per case-year and file.
 
-    All per-cell work runs after one shuffle on the cell key.
+    All per-cell work runs after one shuffle on the cell key. Needs the
+    delivered rows; the current-results table no longer holds repeats.
     """
+    if is_current_table(results):
+        raise ValueError("redeliveries are counted from delivered rows, not the current table")
     per_value = (results.repartition(*CELL)
                  .groupBy(*CELL, "loaded_at", "mw").agg(F.count("*").alias("n")))
     per_delivery = (per_value.groupBy(*CELL, "loaded_at")
