@@ -272,7 +272,9 @@ def resource_catalog(plant_units: DataFrame, unit_capacity: DataFrame,
         F.lit(None).cast("double").alias("energy_mwh"), "marginal_cost",
         F.lit(None).cast("double").alias("charge_cost"), "prime_mover",
         F.lit(False).alias("reg_ok"), F.lit(False).alias("rsv_ok"))
-    return units.unionByName(voll)
+    return (units.unionByName(voll)
+            .select("case_id", "kind", "resource", "unit_key", "zone", "capacity_mw", "energy_mwh",
+                    "marginal_cost", "charge_cost", "prime_mover", "reg_ok", "rsv_ok"))
 
 
 def capacity_by_zone_kind(plant_units: DataFrame, unit_capacity: DataFrame) -> DataFrame:
