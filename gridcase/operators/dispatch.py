@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gridcase.functions.columns import hour_stamp
 
-def _hours(df: DataFrame, study_cases: DataFrame) -> DataFrame:
+def run_hours(df: DataFrame, study_cases: DataFrame) -> DataFrame:
     """Each row of ``df`` once per input hour 1..hours_per_year of its case."""
     return (df.join(study_cases.select("case_id", "hours_per_year"), "case_id")
             .withColumn("t", F.explode(F.sequence(F.lit(1), F.col("hours_per_year"))))
@@ -42,19 +42,20 @@ def _stack_rows(df: DataFrame, variable: str, avail: str, cost: str) -> DataFram
                     F.lit(None).cast("double").alias("net")))
 
 
-def merit_order_hours(study_cases: DataFrame, zones: DataFrame, thermal: DataFrame,
-                      hydro_hourly: DataFrame, vre_hourly: DataFrame,
-                      load: DataFrame, must_run_hourly: DataFrame) -> DataFrame:
-    """Merit-order dispatch per case, zone and input hour, before year stamping.
+def dispatch_problem(study_cases: DataFrame, zones: DataFrame, thermal: DataFrame,
+                     hydro_hourly: DataFrame, vre_hourly: DataFrame,
+                     load: DataFrame, must_run_hourly: DataFrame) -> DataFrame:
+    """Stack rows of every unit and one net-demand row per zone and input hour.
 
     ``study_cases`` must hold only the cases to dispatch. Hourly inputs:
     ``hydro_hourly`` and ``vre_hourly`` have (case_id, zone, t, resource,
     unit_key, cost, available_mw); ``must_run_hourly`` (case_id, zone, t,
     available_mw); ``load`` (case_id, zone, t, demand_mw).
-    Output: case_id, zone, t, variable, series, cost, mw.
+    Output: case_id, zone, t, variable ('thermal', 'hydro', 'vre' or 'net'),
+    series, unit_key, cost, avail, net.
     """
     cases = study_cases.select("case_id", "hours_per_year")
-    zone_hours = _hours(zones.select("case_id", F.col("zone_no").alias("zone")), cases)
+    zone_hours = run_hours(zones.select("case_id", F.col("zone_no").alias("zone")), cases)
     solar = (must_run_hourly.groupBy("case_id", "zone", "t")
              .agg(F.sum(F.coalesce("available_mw", F.lit(0.0))).alias("solar_mw")))
     net = (zone_hours
@@ -69,15 +70,27 @@ def merit_order_hours(study_cases: DataFrame, zones: DataFrame, thermal: DataFra
     # Zones of the dispatched cases; a small dimension, broadcast by the planner.
     zone_keys = (zones.join(cases, "case_id", "left_semi")
                  .select("case_id", F.col("zone_no").alias("zone")))
-    thermal_hours = _hours(
+    thermal_hours = run_hours(
         thermal.select("case_id", "zone", "resource", "unit_key", "capacity_mw", "marginal_cost")
         .join(zone_keys, ["case_id", "zone"], "left_semi"), cases)
-    stack = (_stack_rows(thermal_hours, "thermal", "capacity_mw", "marginal_cost")
-             .unionByName(_stack_rows(hydro_hourly.join(zone_keys, ["case_id", "zone"], "left_semi"),
-                                      "hydro", "available_mw", "cost"))
-             .unionByName(_stack_rows(vre_hourly.join(zone_keys, ["case_id", "zone"], "left_semi"),
-                                      "vre", "available_mw", "cost"))
-             .unionByName(net))
+    return (_stack_rows(thermal_hours, "thermal", "capacity_mw", "marginal_cost")
+            .unionByName(_stack_rows(hydro_hourly.join(zone_keys, ["case_id", "zone"], "left_semi"),
+                                     "hydro", "available_mw", "cost"))
+            .unionByName(_stack_rows(vre_hourly.join(zone_keys, ["case_id", "zone"], "left_semi"),
+                                     "vre", "available_mw", "cost"))
+            .unionByName(net))
+
+
+def merit_order_hours(study_cases: DataFrame, zones: DataFrame, thermal: DataFrame,
+                      hydro_hourly: DataFrame, vre_hourly: DataFrame,
+                      load: DataFrame, must_run_hourly: DataFrame) -> DataFrame:
+    """Merit-order dispatch per case, zone and input hour, before year stamping.
+
+    Inputs as for ``dispatch_problem``.
+    Output: case_id, zone, t, variable, series, cost, mw.
+    """
+    stack = dispatch_problem(study_cases, zones, thermal, hydro_hourly, vre_hourly, load,
+                             must_run_hourly)
     zone_hour = Window.partitionBy("case_id", "zone", "t")
     order = zone_hour.orderBy(F.col("cost").asc_nulls_first(), F.col("series").asc_nulls_first(),
                               F.col("unit_key").asc_nulls_first())

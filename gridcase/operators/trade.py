@@ -1,0 +1,169 @@
+"""Least-cost dispatch with trade between zones, hour by hour.
+
+Each input hour of a case is an independent transport problem: every zone
+has a net demand (demand less customer solar), a stack of units with an
+availability and a cost, and a lost-load backstop at the case's value of
+lost load; lines carry power between zones up to their forward and reverse
+limits. The least-cost schedule is a minimum-cost flow from the units to the
+demands. Storage, interface limits and reserves are not modelled here.
+
+Spark builds one small problem per (case, input hour) — the units and zones
+of one case plus its lines — and solves the groups in parallel with an
+Arrow-batched ``applyInPandas``; the per-group helper is a successive
+shortest-path solver over a graph of a few zones. A group holds one case's
+units for one hour, so its size is bounded by the case, not by the data.
+Results are stamped per weather year afterwards, like the merit order.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridcase.operators.dispatch import run_hours
+
+# Cost added per MW and line crossed, so that equal-cost supply is taken
+# locally rather than shipped back and forth.
+LINE_COST = 1e-6
+# Cost added per position in merit order, so that ties between units with
+# the same cost resolve as the merit order does (by resource name).
+RANK_COST = 1e-9
+TOLERANCE = 1e-9
+
+HOUR_SCHEMA = "case_id bigint, zone int, t int, variable string, series string, mw double"
+
+
+class _Graph:
+    def __init__(self, n: int):
+        self.n = n
+        self.head, self.cap, self.cost, self.rev, self.src = [], [], [], [], []
+
+    def add(self, u: int, v: int, cap: float, cost: float) -> int:
+        e = len(self.head)
+        for a, b, c, w in ((u, v, cap, cost), (v, u, 0.0, -cost)):
+            self.src.append(a)
+            self.head.append(b)
+            self.cap.append(c)
+            self.cost.append(w)
+        self.rev.extend([e + 1, e])
+        return e
+
+    def flow(self, e: int) -> float:
+        return self.cap[e + 1]
+
+    def send(self, s: int, t: int, amount: float) -> None:
+        """Successive shortest paths (Bellman-Ford on the residual graph)."""
+        sent = 0.0
+        while sent < amount - TOLERANCE:
+            dist = [np.inf] * self.n
+            via = [-1] * self.n
+            dist[s] = 0.0
+            for _ in range(self.n - 1):
+                changed = False
+                for e, v in enumerate(self.head):
+                    u = self.src[e]
+                    if self.cap[e] > TOLERANCE and dist[u] + self.cost[e] < dist[v] - 1e-15:
+                        dist[v] = dist[u] + self.cost[e]
+                        via[v] = e
+                        changed = True
+                if not changed:
+                    break
+            if via[t] < 0:
+                return
+            push, v = amount - sent, t
+            while v != s:
+                e = via[v]
+                push = min(push, self.cap[e])
+                v = self.src[e]
+            v = t
+            while v != s:
+                e = via[v]
+                self.cap[e] -= push
+                self.cap[self.rev[e]] += push
+                v = self.src[e]
+            sent += push
+
+
+def solve_hour(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Least-cost schedule of one case-hour; rows as in ``HOUR_SCHEMA``."""
+    case_id, t = int(pdf["case_id"].iloc[0]), int(pdf["t"].iloc[0])
+    zones = pdf[pdf["part"] == "zone"].sort_values("zone")
+    units = pdf[pdf["part"] == "unit"].sort_values(["cost", "series", "unit_key"])
+    lines = pdf[pdf["part"] == "line"].sort_values("line_no")
+    node = {int(z): i + 2 for i, z in enumerate(zones["zone"])}
+    g = _Graph(len(node) + 2)
+    source, sink = 0, 1
+    need = zones["net"].clip(lower=0.0)
+    total = float(need.sum())
+    out = []
+    unit_edges = []
+    for rank, u in enumerate(units.itertuples(index=False)):
+        if int(u.zone) in node and u.avail > 0:
+            e = g.add(source, node[int(u.zone)], float(u.avail), float(u.cost) + rank * RANK_COST)
+            unit_edges.append((u, e))
+        else:
+            out.append((int(u.zone), u.variable, u.series, 0.0))
+    zone_edges = []
+    for z in zones.itertuples(index=False):
+        n = node[int(z.zone)]
+        excess = max(0.0, -float(z.net))
+        spare = g.add(source, n, excess, 0.0)
+        voll_cost = float(z.voll) if pd.notna(z.voll) else 0.0
+        backstop = g.add(source, n, total, voll_cost)
+        g.add(n, sink, max(0.0, float(z.net)), 0.0)
+        zone_edges.append((int(z.zone), excess, spare, backstop))
+    line_edges = []
+    for ln in lines.itertuples(index=False):
+        a, b = int(ln.a), int(ln.b)
+        if a in node and b in node:
+            fwd = g.add(node[a], node[b], max(0.0, float(np.nan_to_num(ln.fwd))), LINE_COST)
+            rev = g.add(node[b], node[a], max(0.0, float(np.nan_to_num(ln.rev))), LINE_COST)
+            line_edges.append((ln, a, fwd, rev))
+    g.send(source, sink, total)
+    for u, e in unit_edges:
+        out.append((int(u.zone), u.variable, u.series, g.flow(e)))
+    for zone, excess, spare, backstop in zone_edges:
+        out.append((zone, "voll", f"VoLL_{zone}", g.flow(backstop)))
+        out.append((zone, "surplus", f"surplus_{zone}", excess - g.flow(spare)))
+    for ln, a, fwd, rev in line_edges:
+        out.append((a, "flow", str(int(ln.line_no)), g.flow(fwd) - g.flow(rev)))
+    frame = pd.DataFrame(out, columns=["zone", "variable", "series", "mw"])
+    frame.insert(0, "case_id", case_id)
+    frame.insert(2, "t", t)
+    return frame
+
+
+def trade_dispatch_hours(problem: DataFrame, lines: DataFrame, study_cases: DataFrame) -> DataFrame:
+    """Dispatch with trade per case and input hour.
+
+    ``problem``: rows of ``dispatch_problem`` (units and net demand per
+    zone-hour) for the cases in ``study_cases``; ``lines``: line_limits rows.
+    Output: case_id, zone, t, variable, series, mw; lines appear as variable
+    'flow' with the line number as series and the start zone as zone.
+    """
+    none_d, none_i = F.lit(None).cast("double"), F.lit(None).cast("int")
+    voll = study_cases.select("case_id", "voll_per_mwh")
+    zones = (problem.filter(F.col("variable") == "net").join(voll, "case_id")
+             .select("case_id", "t", F.lit("zone").alias("part"), "zone", "variable", "series",
+                     "unit_key", "cost", "avail", "net", F.col("voll_per_mwh").alias("voll"),
+                     none_i.alias("line_no"), none_i.alias("a"), none_i.alias("b"),
+                     none_d.alias("fwd"), none_d.alias("rev")))
+    units = (problem.filter(F.col("variable") != "net")
+             .select("case_id", "t", F.lit("unit").alias("part"), "zone", "variable", "series",
+                     "unit_key", "cost", "avail", "net", none_d.alias("voll"),
+                     none_i.alias("line_no"), none_i.alias("a"), none_i.alias("b"),
+                     none_d.alias("fwd"), none_d.alias("rev")))
+    line_hours = (run_hours(lines.select("case_id", "line_no", F.col("start_zone").alias("a"),
+                                      F.col("end_zone").alias("b"), F.col("fwd_limit_mw").alias("fwd"),
+                                      F.col("rev_limit_mw").alias("rev")),
+                         study_cases.select("case_id", "hours_per_year"))
+                  .select("case_id", "t", F.lit("line").alias("part"), none_i.alias("zone"),
+                          F.lit(None).cast("string").alias("variable"),
+                          F.lit(None).cast("string").alias("series"),
+                          F.lit(None).cast("bigint").alias("unit_key"), none_d.alias("cost"),
+                          none_d.alias("avail"), none_d.alias("net"), none_d.alias("voll"),
+                          "line_no", "a", "b", "fwd", "rev"))
+    return (zones.unionByName(units).unionByName(line_hours)
+            .groupBy("case_id", "t").applyInPandas(solve_hour, HOUR_SCHEMA))

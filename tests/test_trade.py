@@ -1,0 +1,55 @@
+import pytest
+from pyspark.sql import functions as F
+
+from gridcase.plans import dispatch
+from gridcase.plans.model import CaseModel
+
+from .conftest import sf_dir
+
+
+@pytest.fixture(scope="module")
+def trade(spark):
+    return dispatch.trade_dispatch(spark, sf_dir("sf0.01")).cache()
+
+
+def test_each_zone_balances_with_its_flows(spark, trade):
+    m = CaseModel(spark, sf_dir("sf0.01"))
+    lines = m.lines.select("case_id", F.col("line_no").cast("string").alias("series"),
+                           "start_zone", "end_zone")
+    flows = trade.filter(F.col("variable") == "flow").join(lines, ["case_id", "series"])
+    moved = (flows.select("case_id", "year", "t", F.col("start_zone").alias("zone"), (-F.col("mw")).alias("mw"))
+             .unionByName(flows.select("case_id", "year", "t", F.col("end_zone").alias("zone"), "mw")))
+    supply = (trade.filter(F.col("variable") != "flow")
+              .select("case_id", "year", "t", "zone",
+                      F.when(F.col("variable") == "surplus", -F.col("mw")).otherwise(F.col("mw")).alias("mw"))
+              .unionByName(moved)
+              .groupBy("case_id", "year", "zone", "t").agg(F.sum("mw").alias("supplied")))
+    merit = dispatch.merit_order_dispatch(spark, sf_dir("sf0.01"))
+    net = (merit.groupBy("case_id", "year", "zone", "t")
+           .agg(F.sum(F.when(F.col("variable") == "surplus", -F.col("mw")).otherwise(F.col("mw")))
+                .alias("net")))
+    both = supply.join(net, ["case_id", "year", "zone", "t"])
+    assert both.count() == net.count() > 0
+    assert both.filter(F.abs(F.col("supplied") - F.col("net")) > 1e-6).count() == 0
+
+
+def test_flows_stay_within_line_limits(spark, trade):
+    m = CaseModel(spark, sf_dir("sf0.01"))
+    lines = m.lines.select("case_id", F.col("line_no").cast("string").alias("series"),
+                           "fwd_limit_mw", "rev_limit_mw")
+    flows = trade.filter(F.col("variable") == "flow").join(lines, ["case_id", "series"])
+    assert flows.count() > 0
+    outside = flows.filter((F.col("mw") > F.col("fwd_limit_mw") + 1e-6)
+                           | (F.col("mw") < -F.col("rev_limit_mw") - 1e-6))
+    assert outside.count() == 0
+
+
+def test_trade_never_leaves_more_demand_unserved_than_the_merit_order(spark, trade):
+    def nse(df):
+        return (df.filter(F.col("variable") == "voll")
+                .groupBy("case_id", "year", "t").agg(F.sum("mw").alias("mw")))
+    merit = nse(dispatch.merit_order_dispatch(spark, sf_dir("sf0.01"))).alias("m")
+    joined = nse(trade).alias("x").join(merit, ["case_id", "year", "t"])
+    assert joined.count() > 0
+    assert joined.filter(F.col("x.mw") > F.col("m.mw") + 1e-6).count() == 0
+    assert (joined.agg(F.sum("x.mw")).first()[0] < joined.agg(F.sum("m.mw")).first()[0])
