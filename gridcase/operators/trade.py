@@ -8,10 +8,11 @@ limits. The least-cost schedule is a minimum-cost flow from the units to the
 demands. Storage, interface limits and reserves are not modelled here.
 
 Spark builds one small problem per (case, input hour) — the units and zones
-of one case plus its lines — and solves the groups in parallel with an
-Arrow-batched ``applyInPandas``; the per-group helper is a successive
-shortest-path solver over a graph of a few zones. A group holds one case's
-units for one hour, so its size is bounded by the case, not by the data.
+of one case plus its lines — and solves them in parallel with an
+Arrow-batched ``applyInPandas`` over (case, week of input hours) groups; the
+per-hour helper is a successive shortest-path solver over a graph of a few
+zones. A group holds one case's units for at most a week of hours, so its
+size is bounded by the case, not by the data.
 Results are stamped per weather year afterwards, like the merit order.
 """
 
@@ -33,6 +34,9 @@ RANK_COST = 1e-9
 TOLERANCE = 1e-9
 
 HOUR_SCHEMA = "case_id bigint, zone int, t int, variable string, series string, mw double"
+# Input hours solved per group: one week, so a group holds one case's units
+# for at most 168 hours however large the study grows.
+BLOCK_HOURS = 168
 
 
 class _Graph:
@@ -86,52 +90,87 @@ class _Graph:
             sent += push
 
 
-def solve_hour(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-cost schedule of one case-hour; rows as in ``HOUR_SCHEMA``."""
-    case_id, t = int(pdf["case_id"].iloc[0]), int(pdf["t"].iloc[0])
-    zones = pdf[pdf["part"] == "zone"].sort_values("zone")
-    units = pdf[pdf["part"] == "unit"].sort_values(["cost", "series", "unit_key"])
-    lines = pdf[pdf["part"] == "line"].sort_values("line_no")
-    node = {int(z): i + 2 for i, z in enumerate(zones["zone"])}
+def _solve_one_hour(zones, units, lines, out) -> None:
+    """Least-cost schedule of one case-hour, appended to ``out`` as
+    (zone, t, variable, series, mw) tuples.
+
+    ``zones``: (zone, t, net, voll); ``units``: (zone, variable, series, cost,
+    avail) in merit order; ``lines``: (line_no, a, b, fwd, rev).
+    """
+    t = zones[0][1]
+    node = {z[0]: i + 2 for i, z in enumerate(zones)}
     g = _Graph(len(node) + 2)
     source, sink = 0, 1
-    need = zones["net"].clip(lower=0.0)
-    total = float(need.sum())
-    out = []
+    total = sum(max(0.0, z[2]) for z in zones)
+    ceiling = max((z[3] for z in zones if z[3] == z[3] and z[3] is not None), default=np.inf)
+    # A zone never supplies more than the whole case's demand, and no unit
+    # dearer than lost load ever runs: units past either point stay at 0.
+    offered = {}
     unit_edges = []
-    for rank, u in enumerate(units.itertuples(index=False)):
-        if int(u.zone) in node and u.avail > 0:
-            e = g.add(source, node[int(u.zone)], float(u.avail), float(u.cost) + rank * RANK_COST)
-            unit_edges.append((u, e))
+    for rank, (zone, variable, series, cost, avail) in enumerate(units):
+        before = offered.get(zone, 0.0)
+        offered[zone] = before + avail
+        if zone in node and avail > 0 and before < total and cost <= ceiling:
+            unit_edges.append((zone, variable, series,
+                               g.add(source, node[zone], avail, cost + rank * RANK_COST)))
         else:
-            out.append((int(u.zone), u.variable, u.series, 0.0))
+            out.append((zone, t, variable, series, 0.0))
     zone_edges = []
-    for z in zones.itertuples(index=False):
-        n = node[int(z.zone)]
-        excess = max(0.0, -float(z.net))
+    for zone, _, net, voll in zones:
+        n = node[zone]
+        excess = max(0.0, -net)
         spare = g.add(source, n, excess, 0.0)
-        voll_cost = float(z.voll) if pd.notna(z.voll) else 0.0
-        backstop = g.add(source, n, total, voll_cost)
-        g.add(n, sink, max(0.0, float(z.net)), 0.0)
-        zone_edges.append((int(z.zone), excess, spare, backstop))
+        backstop = g.add(source, n, total, voll if voll == voll and voll is not None else 0.0)
+        g.add(n, sink, max(0.0, net), 0.0)
+        zone_edges.append((zone, excess, spare, backstop))
     line_edges = []
-    for ln in lines.itertuples(index=False):
-        a, b = int(ln.a), int(ln.b)
+    for line_no, a, b, fwd, rev in lines:
         if a in node and b in node:
-            fwd = g.add(node[a], node[b], max(0.0, float(np.nan_to_num(ln.fwd))), LINE_COST)
-            rev = g.add(node[b], node[a], max(0.0, float(np.nan_to_num(ln.rev))), LINE_COST)
-            line_edges.append((ln, a, fwd, rev))
+            f = g.add(node[a], node[b], max(0.0, np.nan_to_num(fwd)), LINE_COST)
+            r = g.add(node[b], node[a], max(0.0, np.nan_to_num(rev)), LINE_COST)
+            line_edges.append((line_no, a, f, r))
     g.send(source, sink, total)
-    for u, e in unit_edges:
-        out.append((int(u.zone), u.variable, u.series, g.flow(e)))
+    for zone, variable, series, e in unit_edges:
+        out.append((zone, t, variable, series, g.flow(e)))
     for zone, excess, spare, backstop in zone_edges:
-        out.append((zone, "voll", f"VoLL_{zone}", g.flow(backstop)))
-        out.append((zone, "surplus", f"surplus_{zone}", excess - g.flow(spare)))
-    for ln, a, fwd, rev in line_edges:
-        out.append((a, "flow", str(int(ln.line_no)), g.flow(fwd) - g.flow(rev)))
-    frame = pd.DataFrame(out, columns=["zone", "variable", "series", "mw"])
+        out.append((zone, t, "voll", f"VoLL_{zone}", g.flow(backstop)))
+        out.append((zone, t, "surplus", f"surplus_{zone}", excess - g.flow(spare)))
+    for line_no, a, f, r in line_edges:
+        out.append((a, t, "flow", str(line_no), g.flow(f) - g.flow(r)))
+
+
+def solve_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Least-cost schedules of the hours of one case in one block of hours.
+
+    Columns are turned into plain lists once; each hour is then solved
+    without further pandas work. Rows as in ``HOUR_SCHEMA``.
+    """
+    case_id = int(pdf["case_id"].iloc[0])
+    pdf = pdf.sort_values(["t", "part", "cost", "series", "unit_key", "zone", "line_no"],
+                          na_position="first", kind="stable")
+    t = pdf["t"].to_numpy()
+    part = pdf["part"].tolist()
+    zone = pdf["zone"].tolist()
+    variable, series = pdf["variable"].tolist(), pdf["series"].tolist()
+    cost, avail = pdf["cost"].tolist(), pdf["avail"].tolist()
+    net, voll = pdf["net"].tolist(), pdf["voll"].tolist()
+    line_no, a, b = pdf["line_no"].tolist(), pdf["a"].tolist(), pdf["b"].tolist()
+    fwd, rev = pdf["fwd"].tolist(), pdf["rev"].tolist()
+    bounds = [0, *(np.flatnonzero(np.diff(t)) + 1).tolist(), len(t)]
+    out = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        zones, units, lines = [], [], []
+        for i in range(lo, hi):
+            if part[i] == "zone":
+                zones.append((int(zone[i]), int(t[i]), float(net[i]), voll[i]))
+            elif part[i] == "unit":
+                units.append((int(zone[i]), variable[i], series[i], float(cost[i]), float(avail[i])))
+            else:
+                lines.append((int(line_no[i]), int(a[i]), int(b[i]), fwd[i], rev[i]))
+        if zones:
+            _solve_one_hour(zones, units, lines, out)
+    frame = pd.DataFrame(out, columns=["zone", "t", "variable", "series", "mw"])
     frame.insert(0, "case_id", case_id)
-    frame.insert(2, "t", t)
     return frame
 
 
@@ -165,5 +204,7 @@ def trade_dispatch_hours(problem: DataFrame, lines: DataFrame, study_cases: Data
                           F.lit(None).cast("bigint").alias("unit_key"), none_d.alias("cost"),
                           none_d.alias("avail"), none_d.alias("net"), none_d.alias("voll"),
                           "line_no", "a", "b", "fwd", "rev"))
+    block = F.floor((F.col("t") - 1) / BLOCK_HOURS)
     return (zones.unionByName(units).unionByName(line_hours)
-            .groupBy("case_id", "t").applyInPandas(solve_hour, HOUR_SCHEMA))
+            .withColumn("block", block)
+            .groupBy("case_id", "block").applyInPandas(solve_block, HOUR_SCHEMA))
