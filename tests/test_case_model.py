@@ -72,3 +72,17 @@ def test_net_load_quantiles_within_one_percent(spark):
             target, slack = math.ceil(p * n), max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (key, col)
+
+
+def test_horizon_windows_with_a_day_horizon(spark):
+    import datetime as dt
+    from gridcase.sources.tables import read_table
+    cases = read_table(spark, sf_dir("sf0.01"), "study_cases")
+    rows = TS.horizon_windows(cases, 24).toPandas()
+    hours = {r.case_id: r.hours_per_year for r in cases.collect()}
+    assert len(rows) == sum(hours[c] * len(set(y)) for c, y in
+                            ((r.case_id, r.weather_years) for r in cases.collect()))
+    for r in rows.sample(200, random_state=1).itertuples():
+        assert r.window_id == (r.t - 1) // 24
+        assert r.step == (r.t - 1) % 24 + 1
+        assert r.window_start == dt.datetime(r.year, 1, 1) + dt.timedelta(hours=24 * r.window_id)
