@@ -6,7 +6,8 @@ values. Every report here starts from the *current* cells: per cell only the
 rows of the latest delivery count, and among them the largest MW wins.
 
 The current-cell rule is one shuffle on the cell key followed by two hash
-aggregates in the same stage. Reports that need only part of the results
+aggregates in the same stage. Every report also accepts the ingested
+current-results table, which already holds one row per current cell. Reports that need only part of the results
 filter file and series before that shuffle, so the filter reaches the
 Parquet scan and only the rows a report uses cross the network.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcase.functions.columns import (
     RECORD_FIRST_YEAR,
     RECORD_LAST_YEAR,
+    SHORT_LEAP_YEARS,
     hour_stamp,
     hours_in_record_year,
 )
@@ -53,17 +54,47 @@ def weather_year_ranges(study_cases: DataFrame) -> DataFrame:
         hours_in_record_year("year").cast("int").alias("n_hours"))
 
 
-def series_slice(study_cases: DataFrame, unit_hours: DataFrame) -> DataFrame:
-    """Input hours 1..hours_per_year of each series, for every weather year."""
+def record_year_starts() -> list[tuple[int, int, int]]:
+    """(year, first row, rows) of every year of the continuous record."""
+    out, start = [], 1
+    for year in range(RECORD_FIRST_YEAR, RECORD_LAST_YEAR + 1):
+        hours = 8784 if year % 4 == 0 and year not in SHORT_LEAP_YEARS else 8760
+        out.append((year, start, hours))
+        start += hours
+    return out
+
+
+def series_slice(study_cases: DataFrame, unit_hours: DataFrame,
+                 continuous: bool = False) -> DataFrame:
+    """Run window of each hourly series for every weather year, stamped with time.
+
+    Fixed-range mode (the default): every weather year uses input rows
+    t = 1..hours_per_year. Continuous mode: the series holds the weather years
+    of the record end to end, and year y takes its own rows of the record
+    (``weather_year_ranges``) up to hours_per_year of them. Each row finds its
+    year from the record's 23 year starts held as a literal array, so no
+    range join is needed.
+    """
     cases = study_cases.select("case_id", "hours_per_year",
                                F.array_distinct("weather_years").alias("years"))
-    return (unit_hours.join(cases, "case_id")
-            .filter((F.col("t") >= 1) & (F.col("t") <= F.col("hours_per_year")))
-            .select("case_id", "resource", "t", "variability", "energy_budget",
-                    F.explode("years").alias("year"))
-            .filter(F.col("year").isNotNull())
-            .select("case_id", "resource", "year", "t", hour_stamp("year", "t").alias("ts"),
-                    "variability", "energy_budget"))
+    rows = unit_hours.join(cases, "case_id")
+    if not continuous:
+        return (rows.filter((F.col("t") >= 1) & (F.col("t") <= F.col("hours_per_year")))
+                .select("case_id", "resource", "t", "variability", "energy_budget",
+                        F.explode("years").alias("year"))
+                .filter(F.col("year").isNotNull())
+                .select("case_id", "resource", "year", "t", hour_stamp("year", "t").alias("ts"),
+                        "variability", "energy_budget"))
+    starts = F.array(*[F.lit(start) for _, start, _ in record_year_starts()])
+    index = F.size(F.filter(starts, lambda s: s <= F.col("t")))
+    year = (F.lit(RECORD_FIRST_YEAR) + index - 1).cast("int")
+    hour = (F.col("t") - F.element_at(starts, F.greatest(index, F.lit(1))) + 1).cast("int")
+    return (rows.withColumn("year", year).withColumn("hour", hour)
+            .filter((index >= 1) & (F.col("year") <= RECORD_LAST_YEAR)
+                    & F.array_contains("years", F.col("year"))
+                    & (F.col("hour") <= F.col("hours_per_year")))
+            .select("case_id", "resource", "year", F.col("hour").alias("t"),
+                    hour_stamp("year", "hour").alias("ts"), "variability", "energy_budget"))
 
 
 def horizon_windows(study_cases: DataFrame, horizon: int | None = None) -> DataFrame:

@@ -86,3 +86,26 @@ def test_horizon_windows_with_a_day_horizon(spark):
         assert r.window_id == (r.t - 1) // 24
         assert r.step == (r.t - 1) % 24 + 1
         assert r.window_start == dt.datetime(r.year, 1, 1) + dt.timedelta(hours=24 * r.window_id)
+
+
+def test_continuous_record_slices_each_year_by_the_leap_rule(spark):
+    from gridcase.operators.timeseries import record_year_starts
+    starts = {y: (s, n) for y, s, n in record_year_starts()}
+    assert starts[2000][1] == 8784 and starts[2020][1] == 8760 and starts[1999][1] == 8760
+    assert sum(n for _, n in starts.values()) == 201600
+    # Made-up series: one resource, rows 1..30 around the 1998/1999 boundary and rows
+    # at the start of 2000.
+    b1999, b2000 = starts[1999][0], starts[2000][0]
+    ts = list(range(1, 4)) + list(range(b1999 - 2, b1999 + 3)) + list(range(b2000, b2000 + 2))
+    hours = spark.createDataFrame([(3, "r", t, float(t), None) for t in ts],
+                                  "case_id bigint, resource string, t int, variability double, "
+                                  "energy_budget double")
+    cases = spark.createDataFrame([(3, "c", [1998, 1999, 2000], 2, 1.0, 0.1, [1], None)],
+                                  "case_id bigint, case_name string, weather_years array<int>, "
+                                  "hours_per_year int, voll_per_mwh double, "
+                                  "reg_req_percent_demand double, reserve_zones array<int>, "
+                                  "submitted_at timestamp")
+    got = sorted((r.year, r.t, r.variability) for r in
+                 TS.series_slice(cases, hours, continuous=True).collect())
+    assert got == [(1998, 1, 1.0), (1998, 2, 2.0), (1999, 1, float(b1999)),
+                   (1999, 2, float(b1999 + 1)), (2000, 1, float(b2000)), (2000, 2, float(b2000 + 1))]
