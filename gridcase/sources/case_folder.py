@@ -68,8 +68,10 @@ def _col(df: DataFrame, name: str, kind: str = "double", alias: str | None = Non
     return F.lit(None).cast(kind).alias(alias)
 
 
-def _unpivot_hours(df: DataFrame, series_name: str, value_name: str) -> DataFrame:
-    """Wide hourly file to (t, series, value); t is the row number."""
+def unpivot_hours(df: DataFrame, series_name: str, value_name: str) -> DataFrame:
+    """Wide hourly file (one column per resource or zone, one row per hour) to
+    long rows (t, series, value); t is the row number. Values are cast to
+    double first, and a null cell stays a null value rather than dropping."""
     series = [c for c in df.columns if c not in ("row_no", TIME_INDEX_COLUMN)]
     typed = df.select(F.col("row_no").cast("int").alias("t"),
                       *[F.nullif(F.trim(F.col(f"`{c}`")), F.lit("")).try_cast("double").alias(c)
@@ -204,9 +206,9 @@ class CaseFolder:
         return self._finish(self._case(long), "fuel_prices")
 
     def unit_hours(self) -> DataFrame:
-        variability = _unpivot_hours(self._read("system/Generators_variability.csv"),
+        variability = unpivot_hours(self._read("system/Generators_variability.csv"),
                                      "resource", "variability")
-        budget = _unpivot_hours(self._read("system/Hourly_energy_budget.csv"),
+        budget = unpivot_hours(self._read("system/Hourly_energy_budget.csv"),
                                 "resource", "energy_budget")
         return self._finish(self._case(variability.join(budget, ["resource", "t"], "left")),
                             "unit_hours")
