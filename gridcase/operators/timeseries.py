@@ -111,6 +111,23 @@ def horizon_windows(study_cases: DataFrame, horizon: int | None = None) -> DataF
         hour_stamp("year", window_id * h + 1).alias("window_start"))
 
 
+def packed_windows(sliced: DataFrame, horizon: int, value: str = "variability") -> DataFrame:
+    """Each series cut into tumbling windows of ``horizon`` hours from the first
+    hour of the year, packed as one array per window in hour order.
+
+    ``sliced``: rows of ``series_slice``. A window holds at most ``horizon``
+    values, so the packed arrays stay bounded whatever the data size.
+    Output: case_id, resource, year, window_id, window_start, values.
+    """
+    window_id = F.floor((F.col("t") - 1) / horizon).cast("int")
+    return (sliced.withColumn("window_id", window_id)
+            .groupBy("case_id", "resource", "year", "window_id")
+            .agg(F.array_sort(F.collect_list(F.struct("t", F.col(value).alias("v")))).alias("p"))
+            .select("case_id", "resource", "year", "window_id",
+                    hour_stamp("year", F.col("window_id") * horizon + 1).alias("window_start"),
+                    F.transform("p", lambda x: x["v"]).alias("values")))
+
+
 def case_scalars(study_cases: DataFrame) -> DataFrame:
     """Single-valued settings of each case."""
     return study_cases.select(

@@ -109,3 +109,20 @@ def test_continuous_record_slices_each_year_by_the_leap_rule(spark):
                  TS.series_slice(cases, hours, continuous=True).collect())
     assert got == [(1998, 1, 1.0), (1998, 2, 2.0), (1999, 1, float(b1999)),
                    (1999, 2, float(b1999 + 1)), (2000, 1, float(b2000)), (2000, 2, float(b2000 + 1))]
+
+
+def test_packed_windows_hold_each_window_in_hour_order(spark):
+    from gridcase.sources.tables import read_table
+    root = sf_dir("sf0.01")
+    sliced = TS.series_slice(read_table(spark, root, "study_cases"),
+                             read_table(spark, root, "unit_hours"))
+    packed = TS.packed_windows(sliced, 24).toPandas()
+    flat = sliced.toPandas()
+    assert packed["values"].map(len).sum() == len(flat)
+    assert packed["values"].map(len).max() <= 24
+    row = packed.sample(1, random_state=3).iloc[0]
+    expected = (flat[(flat.case_id == row.case_id) & (flat.resource == row.resource)
+                     & (flat.year == row.year) & ((flat.t - 1) // 24 == row.window_id)]
+                .sort_values("t")["variability"].tolist())
+    assert [None if v != v else v for v in row["values"]] == \
+        [None if v != v else v for v in expected]
