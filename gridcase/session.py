@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library wants: UTC clock for the loaded_at
 # instants, adaptive execution for partition coalescing and skew splits.
@@ -76,3 +77,14 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work folder for one job's written tables."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the work folder, and read back.
+
+    This cuts the lineage: losing an executor later never recomputes what made
+    the table.
+    """
+    path = job_dir(df.sparkSession, f"table-{uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
