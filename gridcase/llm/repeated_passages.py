@@ -182,18 +182,21 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = stored(add_columns(read, "text", schema, _word_columns, drop=("text",)))
     anchors = texts.select(*KEY, F.inline("stretches"))
 
+    # Most anchors are unique; they go first, by counting nothing but hashes.
+    common = stored(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"))
+    live = stored(anchors.join(common, "anchor"))
     same = ["anchor", "stretch"]
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY, "first")
-    counts = stored(anchors.groupBy(*same).agg(F.count("*").alias("n"), F.min(place).alias("sample")))
-    kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    place = F.xxhash64(*KEY, "first")
+    counts = stored(live.groupBy(*same).agg(F.count("*").alias("n"), F.min(place).alias("sample")))
+    kinds = stored(counts.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"))
     repeated = stored(counts.join(kinds, "anchor", "left").filter("n > 1 or kinds > 1"))
     # One stretch of each kind stands for all equal ones when windows are compared.
-    judged = anchors.join(repeated, same).select(
+    judged = live.join(repeated, same).select(
         *KEY, F.struct("first", "size").alias("range"), (F.col("n") > 1).alias("whole"),
         (F.col("kinds").isNotNull() & ((F.col("n") == 1) | (F.col("sample") == place))).alias("open"))
     ranges = judged.groupBy(*KEY).agg(F.collect_set(F.when(F.col("whole"), F.col("range"))).alias("whole"),
                                       F.collect_set(F.when(F.col("open"), F.col("range"))).alias("open"))
-    touched = stored(_with_key(read.dropDuplicates(KEY), ranges, "inner"))
+    touched = stored(_with_key(read, ranges, "inner").dropDuplicates(KEY))
 
     suffixes = stored(touched.filter(F.size("open") > 0).select(*KEY, "text", "open").mapInArrow(
         _suffix_rows, docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("text_key", "first", *PREFIX_COLUMNS))).schema))
