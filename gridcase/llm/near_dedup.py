@@ -3,26 +3,26 @@
 A document is the set of its three-word shingles. Two documents are linked if
 their sets overlap by 85 % or more, and linked documents form groups.
 
-Each signature has 32 coordinates, and two sets agree in a coordinate with
-the probability of their overlap. Sets are posted under their coordinate
-values; a pair must agree in ``MATCHES`` coordinates to be worth comparing.
-That saves postings twice. A pair with enough matches meets in at least one of
-the first 16 coordinates, so only those are posted. And a pair that agrees in
-an earlier coordinate was met there, so later postings skip it. What is left is
-compared on the full sets.
+Each signature has 20 coordinates. A coordinate joins four minima, so sets that
+share little rarely agree in one, and linked ones do in every second. Sets are
+posted under their coordinate values; a pair must agree in ``MATCHES``
+coordinates to be worth comparing. That saves postings twice. A pair with
+enough matches meets in at least one of the first 19 coordinates, so only those
+are posted. And a pair that agrees in an earlier coordinate is met there, so
+later postings skip it. What is left is compared on the full sets.
 
 Equal sets count as one from the start. In large groups of similar sets not
-all pairs are met: a few hubs per posting are compared with everyone, groups
-merge, and only sets that are still apart from others they share a posting
-with become hubs next. It ends when no such set is left, so no link between
-two groups is missed, while the work stays near the size of the postings.
+all pairs are met: a few hubs per posting are compared with everyone in it,
+groups merge, and only postings whose other sets are still in several groups
+get more hubs. It ends when no such posting is left, so no link between two
+groups is missed, while the work stays near the size of the postings.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.llm.textbatch import SPACED, Words, add_columns, mix, window_hashes, word_blocks
@@ -31,11 +31,14 @@ from gridcase.session import stored
 
 SHINGLE = 3
 SIMILARITY = 85  # per cent of the union
-COORDINATES = 32
-# A pair at the limit has fewer matches with a probability of 3 in a million.
-MATCHES = 17
+COORDINATES = 20
+MINIMA = 4
+# A pair at the limit has fewer matches with a probability of 9 in a million.
+MATCHES = 2
 PREFIX = COORDINATES - MATCHES + 1
-HUBS = 8
+# Hubs per posting in the first round, and times more in each later one.
+HUBS, MORE_HUBS = 1, 16
+POSTING = ["coordinate", "value"]
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +56,8 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(size: int):
-    seeds = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-    factors, shifts = seeds[:COORDINATES] | np.uint64(1), seeds[COORDINATES:]
+    seeds = mix(np.arange(1, 2 * COORDINATES * MINIMA + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+    factors, shifts = seeds[::2] | np.uint64(1), seeds[1::2]
 
     def compute(column: pa.Array) -> list:
         counts, nodes, signatures = [], [], []
@@ -62,18 +65,19 @@ def _signatures(size: int):
             shingles, bounds = shingle_hashes(words, size)
             sizes = np.diff(bounds)
             filled = sizes > 0
-            signature = np.zeros((len(sizes), COORDINATES), np.uint32)
+            signature = np.zeros((len(sizes), COORDINATES), np.uint64)
             node = np.zeros((len(sizes), 2), np.uint64)
             if filled.any():
                 starts = bounds[:-1][filled]
                 for i, (factor, shift) in enumerate(zip(factors, shifts)):
-                    signature[filled, i] = np.minimum.reduceat(shingles * factor + shift, starts) >> np.uint64(32)
+                    least = np.minimum.reduceat(shingles * factor + shift, starts)
+                    signature[filled, i // MINIMA] = mix(signature[filled, i // MINIMA] + least)
                 node[filled, 0] = np.add.reduceat(shingles, starts)
                 node[filled, 1] = np.add.reduceat(mix(shingles ^ seeds[0]), starts)
             counts.append(sizes)
             nodes += [row.tobytes() if ok else None for row, ok in zip(node, filled)]
-            signatures.append(signature.view(np.int32))
-        flat = np.concatenate([*signatures, np.zeros((0, COORDINATES), np.int32)]).ravel()
+            signatures.append(signature.view(np.int64))
+        flat = np.concatenate([*signatures, np.zeros((0, COORDINATES), np.int64)]).ravel()
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, COORDINATES), pa.int32()), pa.array(flat))
         return [pa.array(np.concatenate([*counts, np.zeros(0, np.int64)]), pa.int64()), pa.array(nodes, pa.binary()), lists]
 
@@ -97,15 +101,29 @@ def _agree(i: int) -> F.Column:
     return F.col("x.signature")[i] == F.col("y.signature")[i]
 
 
-def _met_pairs(postings: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Hubs with the sets they share a posting and enough coordinates with, if apart; each pair once."""
-    own = postings.join(hubs, "node").select(*postings.columns).alias("x")
+def _may_overlap(similarity: int) -> F.Column:
+    """Whether two sets can be similar enough, by their sizes and the shingles that only one set has."""
+    common = F.least(F.col("x.n") - F.col("x.private"), F.col("y.n") - F.col("y.private"))
+    union = F.greatest(F.col("x.n") + F.col("y.private"), F.col("y.n") + F.col("x.private"))
+    return 100 * common >= similarity * union
+
+
+def _private(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many shingles of each of these sets no other of them has."""
+    single = (sets.join(nodes, "node").select("node", F.explode("shingles").alias("shingle"))
+              .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1"))
+    return single.groupBy("node").agg(F.count("*").alias("private"))
+
+
+def _met_pairs(postings: DataFrame, hubs: DataFrame, similarity: int) -> DataFrame:
+    """Hubs with the sets in the same posting that may be linked to them, if apart; each pair once."""
+    own = postings.join(hubs, [*POSTING, "node"]).select(*postings.columns).alias("x")
     earlier = F.lit(False)
     for i in range(PREFIX - 1):
         earlier = earlier | ((F.col("x.coordinate") > i) & _agree(i))
     matches = sum((_agree(i).cast("int") for i in range(1, COORDINATES)), _agree(0).cast("int"))
     met = ((F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.value") == F.col("y.value"))
-           & (F.col("x.component") != F.col("y.component")) & ~earlier & (matches >= MATCHES))
+           & (F.col("x.component") != F.col("y.component")) & _may_overlap(similarity) & ~earlier & (matches >= MATCHES))
     pairs = own.join(postings.alias("y"), met).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("matches"))
     return pairs.distinct()
@@ -122,6 +140,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (node, component) with the components that ``links`` connect made one."""
+    if links.isEmpty():
+        return labels
     ends = links.join(labels.withColumnsRenamed({"node": "a", "component": "p"}), "a").join(
         labels.withColumnsRenamed({"node": "b", "component": "q"}), "b")
     joined = connected_components(stored(ends.select(F.col("p").alias("a"), F.col("q").alias("b")).distinct()))
@@ -137,31 +157,38 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _groups(postings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The component of every posted set, by linking hubs until no posting is left open."""
-    key = ["coordinate", "value"]
     labels = stored(postings.select("node").distinct().withColumn("component", F.col("node")))
-    postings = postings.withColumns({"component": F.col("node"), "pending": F.lit(True)})
+    postings = postings.withColumns({"component": F.col("node"), "size": F.lit(1).cast("long"),
+                                      "private": F.lit(0).cast("long"), "pending": F.lit(True)})
     hubs_each = HUBS
     while True:
-        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-        order = Window.partitionBy(*key).orderBy("size", F.xxhash64("node"), "node")
-        hubs = stored(postings.filter("pending").join(sizes, "component").withColumn("place", F.row_number().over(order))
-                      .filter(F.col("place") <= hubs_each).select("node").distinct())
+        # Small groups first: their sets are the ones that may still be linked to the large group around them.
+        first = F.min(F.struct("size", F.xxhash64("node"), "node"))
+        hubs = stored(postings.filter("pending").groupBy(*POSTING, F.pmod(F.hash("node"), F.lit(hubs_each)).alias("share"))
+                      .agg(first.alias("first")).select(*POSTING, "first.node"))
         if hubs.isEmpty():
             return labels
-        pairs = stored(_met_pairs(postings, hubs))
-        # First the closest pair of each set: it merges most groups, and pairs inside a group need no comparison.
-        nearest = pairs.groupBy("b").agg(F.max_by("a", "matches").alias("a"))
-        labels = _merge(labels, stored(_linked(nearest, sets, similarity)))
-        labels = _merge(labels, stored(_linked(stored(_apart(pairs, labels)), sets, similarity)))
-        # A hub has met everyone. A posting stays open while others in it are in several components.
-        now = (postings.drop("component").join(labels, "node")
-               .join(hubs.withColumn("met", F.lit(True)), "node", "left")
-               .withColumn("pending", F.col("pending") & F.col("met").isNull()).drop("met"))
-        now = stored(now)
+        pairs = stored(_met_pairs(postings, hubs, similarity))
+        if hubs_each == HUBS:
+            # The closest pair of each set merges most groups, and pairs inside a group need no comparison.
+            nearest = pairs.groupBy("b").agg(F.max_by("a", "matches").alias("a"))
+            labels = _merge(labels, stored(_linked(nearest, sets, similarity)))
+            pairs = stored(_apart(pairs, labels))
+        labels = _merge(labels, stored(_linked(pairs, sets, similarity)))
+        # A hub has met everyone in its posting, which stays open while the others are in several groups.
+        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+        now = stored(postings.select(*POSTING, "node", "pending").join(hubs.withColumn("met", F.lit(True)), [*POSTING, "node"], "left")
+                     .join(labels, "node").withColumn("pending", F.col("pending") & F.col("met").isNull()).drop("met"))
         waiting = F.when(F.col("pending"), F.col("component"))
-        still = now.groupBy(*key).agg(F.min(waiting).alias("low"), F.max(waiting).alias("high")).filter("low != high")
-        postings = stored(now.join(stored(still.select(*key)), key))
-        hubs_each *= 4
+        still = now.groupBy(*POSTING).agg(F.min(waiting).alias("low"), F.max(waiting).alias("high")).filter("low != high")
+        rows = stored(now.join(stored(still.select(*POSTING)), POSTING))
+        nodes = stored(rows.select("node").distinct())
+        # A set with too many shingles of its own cannot be linked to any other, so it leaves.
+        known = (postings.select("node", "signature", "n").join(nodes, "node").dropDuplicates(["node"])
+                 .join(_private(sets, nodes), "node", "left").fillna(0, ["private"])
+                 .filter(100 * (F.col("n") - F.col("private")) >= similarity * F.col("n")))
+        postings = stored(rows.join(stored(sizes), "component").join(stored(known), "node"))
+        hubs_each *= MORE_HUBS
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -176,14 +203,15 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     the group has an id. Other columns of ``docs`` are not used.
     """
     read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    rows = stored(add_columns(read, "text", "n_shingles long, node binary, signature array<int>", _signatures(shingle), drop=("text",)))
+    rows = stored(add_columns(read, "text", "n_shingles long, node binary, signature array<long>", _signatures(shingle), drop=("text",)))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    nodes = stored(rows.filter("node is not null").groupBy("node", "signature").agg(F.min(place).alias("sample")))
+    nodes = stored(rows.filter("node is not null").groupBy("node", "signature", F.col("n_shingles").alias("n"))
+                   .agg(F.min(place).alias("sample")))
     posted = nodes.select("node", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
     shared = posted.groupBy("coordinate", "value").count().filter("count > 1").drop("count")
     met = stored(posted.join(stored(shared), ["coordinate", "value"]))
     chosen = stored(met.select("node").distinct().join(nodes, "node"))
-    postings = stored(met.join(chosen.select("node", "signature"), "node"))
+    postings = stored(met.join(chosen.select("node", "signature", "n"), "node"))
     wanted = chosen.select("node", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
     texts = read.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_key").eqNullSafe(F.col("key")))
     sets = stored(add_columns(texts.select("node", "text"), "text", "shingles array<long>", _shingle_lists(shingle), drop=("text",))
