@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcase.functions.columns import direction_sign
-from gridcase.session import work_dir
+from gridcase.operators.components import connected_components
+from gridcase.session import stored
 
 # Base power of the per-unit system, in MW.
 BASE_POWER_MW = 100.0
@@ -96,39 +97,21 @@ def interface_members(flow_groups: DataFrame, lines: DataFrame) -> DataFrame:
                     direction_sign("direction").alias("sign")))
 
 
-def zone_islands(zones: DataFrame, lines: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def zone_islands(zones: DataFrame, lines: DataFrame) -> DataFrame:
     """Connected groups of zones joined by lines with a positive rating.
 
-    Min-label propagation: every zone starts with its own number and takes the
-    smallest label among its neighbours until no label changes. Each round is
-    one join and one aggregate; the loop runs once per step of the longest
-    shortest path, never per case or per zone. Labels are checkpointed each
-    round so the plan does not grow.
+    An island is named by its smallest zone number. Lines that end in a zone
+    the case lacks join nothing.
     """
-    work_dir(zones.sparkSession)
-    vertices = zones.select("case_id", "zone_no").distinct()
+    vertices = stored(zones.select("case_id", "zone_no").distinct())
+    zone = lambda number: F.struct("case_id", F.col(number).cast("int").alias("zone_no"))
     live = (lines.filter(F.col("rating_mw") > 0)
-            .select("case_id", F.col("start_zone").alias("a"), F.col("end_zone").alias("b")))
-    both = live.unionByName(live.select("case_id", F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = (both
-             .join(vertices.withColumnRenamed("zone_no", "a"), ["case_id", "a"], "left_semi")
-             .join(vertices.withColumnRenamed("zone_no", "b"), ["case_id", "b"], "left_semi")
-             .distinct()
-             .checkpoint())
-    labels = vertices.withColumn("island", F.col("zone_no")).checkpoint()
-    total = labels.agg(F.sum("island")).first()[0]
-    for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("zone_no", "a"), ["case_id", "a"])
-                  .groupBy("case_id", F.col("b").alias("zone_no"))
-                  .agg(F.min("island").alias("offer")))
-        labels = (labels.join(offers, ["case_id", "zone_no"], "left")
-                  .select("case_id", "zone_no",
-                          F.least("island", F.coalesce("offer", "island")).alias("island"))
-                  .checkpoint())
-        new_total = labels.agg(F.sum("island")).first()[0]
-        if new_total == total:
-            break
-        total = new_total
+            .join(vertices.withColumnRenamed("zone_no", "start_zone"), ["case_id", "start_zone"], "left_semi")
+            .join(vertices.withColumnRenamed("zone_no", "end_zone"), ["case_id", "end_zone"], "left_semi")
+            .select(zone("start_zone").alias("a"), zone("end_zone").alias("b")))
+    joined = connected_components(live).select("node.case_id", "node.zone_no", F.col("component.zone_no").alias("island"))
+    labels = (vertices.join(joined, ["case_id", "zone_no"], "left")
+              .select("case_id", "zone_no", F.coalesce("island", "zone_no").alias("island")))
     sizes = labels.groupBy("case_id", "island").agg(F.count("*").cast("int").alias("island_size"))
     return (labels.join(sizes, ["case_id", "island"])
             .select("case_id", F.col("zone_no").cast("int"), F.col("island").cast("int"),

@@ -12,14 +12,16 @@ replaced whole, and a study skips the case-years a stopped run completed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.operators import dispatch as D
-from gridcase.plans.dispatch import merit_order_hours
+from gridcase.plans.dispatch import dispatch_inputs
 from gridcase.plans.model import CaseModel
-from gridcase.session import job_dir
+from gridcase.session import new_job_dir, stored
+from gridcase.sources.tables import TABLE_COLUMNS
 from gridcase.sources.writers import path_exists, write_partitions, write_table
 
 def model_tables(m: CaseModel) -> dict[str, DataFrame]:
@@ -74,7 +76,7 @@ def write_model(m: CaseModel, target: str) -> DataFrame:
 
 def case_model_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate every case, write its model tables if it passes, report status."""
-    target = target or job_dir(spark, "case-model")
+    target = target or new_job_dir(spark, "case-model")
     return write_model(CaseModel(spark, root), target)
 
 
@@ -105,15 +107,26 @@ def study_report(dispatch_rows: DataFrame, load: DataFrame, availability: DataFr
                     F.coalesce("surplus_mwh", zero).alias("surplus_mwh")))
 
 
-def merit_order_study(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def inputs_fingerprint(m: CaseModel) -> int:
+    """A number that changes with any row of the study's input tables."""
+    parts = [getattr(m.tables, name).select(F.xxhash64(F.lit(name), "*").cast("decimal(38,0)").alias("h"))
+             for name in TABLE_COLUMNS if name != "dispatch_results"]
+    rows = reduce(DataFrame.union, parts)
+    return int(rows.agg(F.sum("h")).first()[0] or 0) % (1 << 63)
+
+
+def merit_order_study(spark: SparkSession, root: str, target: str | None = None,
+                      groups: int = 4) -> DataFrame:
     """Build the model, dispatch every built case-year and report its energy.
 
-    Dispatch rows go to ``target/dispatch`` partitioned by case and year.
-    Completed case-years are listed in ``target/done`` after their rows are
-    committed; a restart skips them and rewrites (never appends to) any
-    case-year a stopped run left half written.
+    Dispatch rows go to ``target/dispatch`` partitioned by case and year, one of
+    ``groups`` groups of cases after the other. Case-years are listed in
+    ``target/done`` once their rows are committed, with a fingerprint of the
+    inputs. A restart on the same inputs dispatches only cases that are not
+    listed, and replaces what a stopped run left half written; other inputs
+    start anew. Without ``target`` each call has a folder of its own.
     """
-    target = target or job_dir(spark, "merit-order-study")
+    target = target or new_job_dir(spark, "merit-order-study")
     m = CaseModel(spark, root)
     write_model(m, os.path.join(target, "model"))
     built = m.built_cases
@@ -121,13 +134,19 @@ def merit_order_study(spark: SparkSession, root: str, target: str | None = None)
                   .filter(F.col("year").isNotNull()))
     done_path = os.path.join(target, "done")
     dispatch_path = os.path.join(target, "dispatch")
+    inputs = inputs_fingerprint(m)
     todo = case_years
     if path_exists(spark, done_path):
-        todo = case_years.join(spark.read.parquet(done_path), ["case_id", "year"], "left_anti")
-    rows = (D.merit_order_dispatch(merit_order_hours(m), built)
-            .join(todo, ["case_id", "year"], "left_semi"))
-    write_partitions(rows, dispatch_path, ["case_id", "year"])
-    todo.write.mode("append").parquet(done_path)
+        done = spark.read.parquet(done_path).filter(F.col("inputs") == inputs)
+        todo = case_years.join(done, ["case_id", "year"], "left_anti")
+    todo = stored(todo.withColumn("part", F.pmod(F.xxhash64("case_id"), F.lit(groups))))
+    for (part,) in sorted(todo.select("part").distinct().collect()):
+        own = todo.filter(F.col("part") == part).drop("part")
+        cases = built.join(own.select("case_id").distinct(), "case_id", "left_semi")
+        hours = D.merit_order_hours(**(dispatch_inputs(m) | {"study_cases": cases}))
+        rows = D.merit_order_dispatch(hours, cases).join(own, ["case_id", "year"], "left_semi")
+        write_partitions(rows, dispatch_path, ["case_id", "year"])
+        own.withColumn("inputs", F.lit(inputs).cast("bigint")).write.mode("append").parquet(done_path)
     if path_exists(spark, dispatch_path):
         written = spark.read.schema(DISPATCH_SCHEMA).parquet(dispatch_path)
     else:

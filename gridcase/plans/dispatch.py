@@ -37,13 +37,3 @@ def zone_marginal_cost(spark: SparkSession, root: str) -> DataFrame:
     """Marginal price of each zone-hour of the merit-order dispatch."""
     m = CaseModel(spark, root)
     return D.zone_marginal_cost(merit_order_hours(m), m.built_cases)
-
-
-def trade_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    """Least-cost dispatch with trade over line limits, per case-hour and weather year."""
-    from gridcase.operators import trade as T
-    m = CaseModel(spark, root)
-    inputs = dispatch_inputs(m)
-    hourly = T.trade_dispatch_hours(D.dispatch_problem(**inputs), m.lines, inputs["study_cases"])
-    return (D.stamp_years(hourly, inputs["study_cases"])
-            .select("case_id", "year", "zone", "t", "ts", "variable", "series", "mw"))

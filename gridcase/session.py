@@ -79,6 +79,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
+def new_job_dir(spark: SparkSession, name: str) -> str:
+    """A folder that no other job or call uses."""
+    return job_dir(spark, f"{name}-{uuid4().hex}")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder under the work folder, and read back.
 

@@ -27,6 +27,9 @@ MAPPING_FILES = {"mover": "MoverTypesMapping.csv", "fuel": "FuelMapping.csv",
                  "storage": "StorageMapping.csv", "renewable": "RenewableMapping.csv"}
 # Column of an hourly file that numbers the hours rather than naming a series.
 TIME_INDEX_COLUMN = "Time_Index"
+# Keys of a case start at a multiple of CASE_KEYS, with FILE_KEYS for each of its
+# resource files: a billion rows a file, and case ids up to a billion in 64 bits.
+CASE_KEYS, FILE_KEYS = 1 << 33, 1 << 30
 
 
 def with_row_numbers(df: DataFrame) -> DataFrame:
@@ -46,8 +49,7 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
     before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_start")
                               .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
-    return (tagged.join(F.broadcast(splits.select("_file", "_start", "_first", "_before")),
-                        ["_file", "_start"])
+    return (tagged.join(splits.select("_file", "_start", "_first", "_before"), ["_file", "_start"])
             .withColumn("row_no", F.col("_before") + F.col("_id") - F.col("_first") + 1)
             .drop("_file", "_start", "_id", "_first", "_before"))
 
@@ -124,7 +126,7 @@ class CaseFolder:
             if df is None:
                 continue
             frames.append(df.select(
-                (F.lit(self.case_id * 10_000_000 + index * 1_000_000) + F.col("row_no"))
+                (F.lit(self.case_id * CASE_KEYS + index * FILE_KEYS) + F.col("row_no"))
                 .alias("unit_key"),
                 F.lit(kind).alias("kind"), "row_no",
                 _col(df, "Resource", "string", "resource"), _col(df, "Zone", "int", "zone"),
@@ -161,7 +163,7 @@ class CaseFolder:
         df = self._read("system/Network.csv")
         first = df.columns[0]
         return self._finish(self._case(df.select(
-            (F.lit(self.case_id * 10_000) + F.col("row_no")).alias("zone_key"),
+            (F.lit(self.case_id * CASE_KEYS) + F.col("row_no")).alias("zone_key"),
             F.col("row_no").alias("zone_no"),
             _col(df, first, "string", "zone_name"),
             _col(df, "Network_zones", "string", "network_zone"))), "grid_zones")
@@ -169,7 +171,7 @@ class CaseFolder:
     def grid_lines(self) -> DataFrame:
         df = self._read("system/Network.csv")
         return self._finish(self._case(df.select(
-            (F.lit(self.case_id * 10_000) + F.col("row_no")).alias("line_key"),
+            (F.lit(self.case_id * CASE_KEYS) + F.col("row_no")).alias("line_key"),
             _col(df, "Network_Lines", "int", "line_no"), _col(df, "Start_Zone", "int", "start_zone"),
             _col(df, "End_Zone", "int", "end_zone"),
             _col(df, "Line_Max_Flow_MW", "double", "line_max_flow_mw"),
@@ -210,7 +212,7 @@ class CaseFolder:
                                      "resource", "variability")
         budget = unpivot_hours(self._read("system/Hourly_energy_budget.csv"),
                                 "resource", "energy_budget")
-        return self._finish(self._case(variability.join(budget, ["resource", "t"], "left")),
+        return self._finish(self._case(variability.join(budget, ["resource", "t"], "full")),
                             "unit_hours")
 
     def zone_demand(self) -> DataFrame:
@@ -262,11 +264,14 @@ class CaseFolder:
 
 def import_case_folder(spark: SparkSession, folder: str, study_root: str, case_id: int,
                        weather_years: list[int], hours_per_year: int) -> None:
-    """Read a case folder and append its tables to a Parquet study at ``study_root``.
+    """Read a case folder into a Parquet study at ``study_root``.
 
-    Re-importing a case with the same id adds its rows again; import each
-    case once, or into a fresh study root.
+    A table that has rows of the case already stays as it is. So importing a
+    case again changes nothing, and a stopped import goes on where it ended.
     """
     case = CaseFolder(spark, folder, case_id, weather_years, hours_per_year)
     for name, df in case.tables().items():
-        df.write.mode("append").parquet(os.path.join(study_root, f"{name}.parquet"))
+        path = os.path.join(study_root, f"{name}.parquet")
+        if path_exists(spark, path) and not spark.read.parquet(path).filter(F.col("case_id") == case_id).isEmpty():
+            continue
+        df.write.mode("append").parquet(path)

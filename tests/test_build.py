@@ -33,3 +33,17 @@ def test_merit_order_study_matches_sql_and_resumes(spark, duck_small):
     again = B.merit_order_study(spark, root, target).toPandas()
     assert_same_rows(again, got, ["case_id", "year"])
     assert spark.read.parquet(os.path.join(target, "dispatch")).count() == rows
+
+
+def test_a_study_starts_anew_on_changed_inputs(spark):
+    """Doubles the demand of a copied study; the reused target must give a fresh run's report."""
+    root, changed = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="changed-", dir="/tmp")
+    for name in os.listdir(root):
+        if name != "zone_demand.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(changed, name))
+    demand = spark.read.parquet(os.path.join(root, "zone_demand.parquet"))
+    demand.withColumn("demand_mw", demand.demand_mw * 2).write.parquet(os.path.join(changed, "zone_demand.parquet"))
+    target = tempfile.mkdtemp(prefix="study-", dir="/tmp")
+    B.merit_order_study(spark, root, target, groups=1)
+    again = B.merit_order_study(spark, changed, target, groups=1).toPandas()
+    assert_same_rows(again, B.merit_order_study(spark, changed, groups=2).toPandas(), ["case_id", "year"])

@@ -157,16 +157,3 @@ def test_costs_energy_and_storage_from_results(spark, study):
     assert [r.soc_mwh for r in soc] == pytest.approx([9.0, 4.0, 4.0])
     curtailed = audits.curtailment(spark, root).orderBy("ts").collect()
     assert [r.curtailed_mw for r in curtailed] == pytest.approx([20.0, 0.0, 0.0])
-
-
-def test_trade_dispatch_moves_cheap_power_across_the_line(spark, study):
-    rows = dispatch.trade_dispatch(spark, study).collect()
-    got = {}
-    for r in rows:
-        got.setdefault(r.series, [0.0] * 3)[r.t - 1] = r.mw
-    nse = [a + b for a, b in zip(got["VoLL_1"], got["VoLL_2"])]
-    assert nse == pytest.approx([0.0, 0.0, 35.0])
-    assert got["1"] == pytest.approx([10.0, 10.0, 0.0])
-    assert got["wind_1"] == pytest.approx([70.0, 20.0, 0.0])
-    assert got["gas_1"] == pytest.approx([0.0, 80.0, 100.0])
-    assert got["hydro_2"] == pytest.approx([0.0, 20.0, 20.0])
