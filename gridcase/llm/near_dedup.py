@@ -12,10 +12,14 @@ are posted. And a pair that agrees in an earlier coordinate is met there, so
 later postings skip it. What is left is compared on the full sets.
 
 Equal sets count as one from the start. In large groups of similar sets not
-all pairs are met: a few hubs per posting are compared with everyone in it,
-groups merge, and only postings whose other sets are still in several groups
-get more hubs. It ends when no such posting is left, so no link between two
-groups is missed, while the work stays near the size of the postings.
+all pairs are met. First some hubs per posting are compared with everyone in
+it, which merges most groups. Then the sets outside a posting's largest group
+are compared with all that are not yet in their own group. So no link between
+two groups is missed, and links inside a group are not all listed.
+
+Each set also has a parity sketch: every shingle flips one of its bits. Two
+sketches never differ in more bits than the sets have unshared shingles, which
+rules out pairs in the join without losing a link.
 """
 
 from __future__ import annotations
@@ -36,8 +40,8 @@ MINIMA = 4
 # A pair at the limit has fewer matches with a probability of 9 in a million.
 MATCHES = 2
 PREFIX = COORDINATES - MATCHES + 1
-# Hubs per posting in the first round, and times more in each later one.
-HUBS, MORE_HUBS = 1, 16
+HUBS = 16  # per posting
+SKETCH = 16  # longs
 POSTING = ["coordinate", "value"]
 
 
@@ -84,15 +88,25 @@ def _signatures(size: int):
     return compute
 
 
-def _shingle_lists(size: int):
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A parity sketch of each set: a bit is set if an odd number of its shingles fall on it."""
+    bits = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * (64 * SKETCH) + (shingles % np.uint64(64 * SKETCH)).astype(np.int64),
+                       minlength=len(sizes) * 64 * SKETCH)
+    return np.packbits((bits & 1).astype(bool)).view(np.int64)
+
+
+def _shingle_sets(size: int):
     def compute(column: pa.Array) -> list:
-        parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        parts, sizes, sketches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for _, words in word_blocks(column, SPACED, lower=True):
             shingles, bounds = shingle_hashes(words, size)
             parts.append(shingles)
             sizes.append(np.diff(bounds))
+            sketches.append(_sketches(shingles, sizes[-1]))
         offsets = np.append(0, np.cumsum(np.concatenate(sizes)))
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))]
+        sketch = np.concatenate(sketches)
+        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(sketch) + 1, SKETCH), pa.int32()), pa.array(sketch))]
 
     return compute
 
@@ -102,31 +116,23 @@ def _agree(i: int) -> F.Column:
 
 
 def _may_overlap(similarity: int) -> F.Column:
-    """Whether two sets can be similar enough, by their sizes and the shingles that only one set has."""
-    common = F.least(F.col("x.n") - F.col("x.private"), F.col("y.n") - F.col("y.private"))
-    union = F.greatest(F.col("x.n") + F.col("y.private"), F.col("y.n") + F.col("x.private"))
-    return 100 * common >= similarity * union
-
-
-def _private(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """How many shingles of each of these sets no other of them has."""
-    single = (sets.join(nodes, "node").select("node", F.explode("shingles").alias("shingle"))
-              .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1"))
-    return single.groupBy("node").agg(F.count("*").alias("private"))
+    """Whether two sets can be similar enough, by their sizes and sketches."""
+    unshared = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(1, SKETCH)),
+                   F.bit_count(F.col("x.sketch")[0].bitwiseXOR(F.col("y.sketch")[0])))
+    sizes = 100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")
+    return sizes & ((100 + similarity) * unshared <= (100 - similarity) * (F.col("x.n") + F.col("y.n")))
 
 
-def _met_pairs(postings: DataFrame, hubs: DataFrame, similarity: int) -> DataFrame:
+def _met_pairs(postings: DataFrame, similarity: int) -> DataFrame:
     """Hubs with the sets in the same posting that may be linked to them, if apart; each pair once."""
-    own = postings.join(hubs, [*POSTING, "node"]).select(*postings.columns).alias("x")
     earlier = F.lit(False)
     for i in range(PREFIX - 1):
         earlier = earlier | ((F.col("x.coordinate") > i) & _agree(i))
     matches = sum((_agree(i).cast("int") for i in range(1, COORDINATES)), _agree(0).cast("int"))
     met = ((F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.value") == F.col("y.value"))
            & (F.col("x.component") != F.col("y.component")) & _may_overlap(similarity) & ~earlier & (matches >= MATCHES))
-    pairs = own.join(postings.alias("y"), met).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("matches"))
-    return pairs.distinct()
+    pairs = postings.filter("hub").alias("x").join(postings.alias("y"), met)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -149,46 +155,26 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
                   .select("node", F.coalesce("into", "component").alias("component")))
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs that are in different components."""
-    return (pairs.join(labels.withColumnsRenamed({"node": "a", "component": "p"}), "a")
-            .join(labels.withColumnsRenamed({"node": "b", "component": "q"}), "b").filter("p != q").select(*pairs.columns))
-
-
-def _groups(postings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The component of every posted set, by linking hubs until no posting is left open."""
-    labels = stored(postings.select("node").distinct().withColumn("component", F.col("node")))
-    postings = postings.withColumns({"component": F.col("node"), "size": F.lit(1).cast("long"),
-                                      "private": F.lit(0).cast("long"), "pending": F.lit(True)})
-    hubs_each = HUBS
-    while True:
-        # Small groups first: their sets are the ones that may still be linked to the large group around them.
-        first = F.min(F.struct("size", F.xxhash64("node"), "node"))
-        hubs = stored(postings.filter("pending").groupBy(*POSTING, F.pmod(F.hash("node"), F.lit(hubs_each)).alias("share"))
-                      .agg(first.alias("first")).select(*POSTING, "first.node"))
-        if hubs.isEmpty():
-            return labels
-        pairs = stored(_met_pairs(postings, hubs, similarity))
-        if hubs_each == HUBS:
-            # The closest pair of each set merges most groups, and pairs inside a group need no comparison.
-            nearest = pairs.groupBy("b").agg(F.max_by("a", "matches").alias("a"))
-            labels = _merge(labels, stored(_linked(nearest, sets, similarity)))
-            pairs = stored(_apart(pairs, labels))
-        labels = _merge(labels, stored(_linked(pairs, sets, similarity)))
-        # A hub has met everyone in its posting, which stays open while the others are in several groups.
-        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-        now = stored(postings.select(*POSTING, "node", "pending").join(hubs.withColumn("met", F.lit(True)), [*POSTING, "node"], "left")
-                     .join(labels, "node").withColumn("pending", F.col("pending") & F.col("met").isNull()).drop("met"))
-        waiting = F.when(F.col("pending"), F.col("component"))
-        still = now.groupBy(*POSTING).agg(F.min(waiting).alias("low"), F.max(waiting).alias("high")).filter("low != high")
-        rows = stored(now.join(stored(still.select(*POSTING)), POSTING))
-        nodes = stored(rows.select("node").distinct())
-        # A set with too many shingles of its own cannot be linked to any other, so it leaves.
-        known = (postings.select("node", "signature", "n").join(nodes, "node").dropDuplicates(["node"])
-                 .join(_private(sets, nodes), "node", "left").fillna(0, ["private"])
-                 .filter(100 * (F.col("n") - F.col("private")) >= similarity * F.col("n")))
-        postings = stored(rows.join(stored(sizes), "component").join(stored(known), "node"))
-        hubs_each *= MORE_HUBS
+def _groups(met: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The component of every posted set; ``met`` holds the postings."""
+    features = sets.select("node", "signature", "sketch", "n")
+    # The same few sets are hubs wherever they are posted, so that groups merge under them.
+    share = F.pmod(F.hash("node"), F.lit(HUBS)).alias("share")
+    hubs = (met.groupBy(*POSTING, share).agg(F.min(F.struct(F.xxhash64("node"), "node")).alias("first"))
+            .select(*POSTING, "first.node", F.lit(True).alias("hub")))
+    postings = stored(met.join(hubs, [*POSTING, "node"], "left").fillna(False, ["hub"]))
+    labels = sets.select("node", F.col("node").alias("component"))
+    pairs = stored(_met_pairs(postings.withColumn("component", F.col("node")).join(features, "node"), similarity))
+    labels = _merge(labels, stored(_linked(pairs, sets, similarity)))
+
+    # Hubs have met everyone in their posting. The others may still be in several groups.
+    rest = stored(postings.filter("not hub").select(*POSTING, "node").join(labels, "node"))
+    parts = rest.groupBy(*POSTING, "component").agg(F.count("*").alias("size"))
+    largest = (parts.groupBy(*POSTING).agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
+               .filter("parts > 1").select(*POSTING, F.col("largest.component").alias("largest")))
+    apart = stored(rest.join(largest, POSTING).withColumn("hub", F.col("component") != F.col("largest")).drop("largest"))
+    pairs = stored(_met_pairs(apart.join(features, "node"), similarity))
+    return _merge(labels, stored(_linked(pairs, sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
@@ -211,12 +197,11 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     shared = posted.groupBy("coordinate", "value").count().filter("count > 1").drop("count")
     met = stored(posted.join(stored(shared), ["coordinate", "value"]))
     chosen = stored(met.select("node").distinct().join(nodes, "node"))
-    postings = stored(met.join(chosen.select("node", "signature", "n"), "node"))
-    wanted = chosen.select("node", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
+    wanted = chosen.select("node", "signature", "n", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
     texts = read.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_key").eqNullSafe(F.col("key")))
-    sets = stored(add_columns(texts.select("node", "text"), "text", "shingles array<long>", _shingle_lists(shingle), drop=("text",))
-                  .dropDuplicates(["node"]))
-    labels = _groups(postings, sets, similarity)
+    sets = stored(add_columns(texts.select("node", "signature", "n", "text"), "text", "shingles array<long>, sketch array<long>",
+                              _shingle_sets(shingle), drop=("text",)).dropDuplicates(["node"]))
+    labels = _groups(met, sets, similarity)
 
     named = nodes.join(labels, "node", "left").select(
         "node", "sample", F.coalesce("component", "node").alias("component"))
