@@ -26,7 +26,8 @@ WINDOW = 10
 SHARD_BYTES = 2 << 20
 # Benchmark text sent to the tasks at once; larger benchmarks take several passes.
 BLOCK_CHARS = 8_000_000
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# The same words as ALPHANUMERIC, in a text whose capitals are still there.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SAMPLE = 16
 
 
