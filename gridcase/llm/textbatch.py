@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 20
+POWERS = 1 << 20  # tables of powers grow by this many
 
 
 def add_columns(df: DataFrame, text: str, schema: str,
@@ -75,8 +76,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=16)
-def _powers(lane: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_table(lane: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64, and their inverses."""
     base = (int(mix(np.array([lane + 1], np.uint64))[0]) & ~7) | 5
     out = []
@@ -87,10 +87,14 @@ def _powers(lane: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+_kept_powers = lru_cache(maxsize=4)(_power_table)
+
+
 def _spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, lane: int) -> np.ndarray:
     """A polynomial hash of ``codes[start:end]`` for each span."""
-    size = 1 << max(20, int(len(codes)).bit_length())
-    powers, inverse = _powers(lane, size)
+    size = max(1, -(-len(codes) // POWERS)) * POWERS
+    # Tables for a very long text are not kept: workers live on, and so would the memory.
+    powers, inverse = (_kept_powers if size <= 2 * POWERS else _power_table)(lane, size)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers[:len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
