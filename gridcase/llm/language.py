@@ -94,13 +94,14 @@ def _normal_bytes() -> np.ndarray:
 NORMAL = _normal_bytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tables(texts: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One step table for all languages, the start state of each, and byte classes.
 
     An entry is twice the next row's position plus one if a phrase ended. The
     last class pads short pieces: it stays in place and ends nothing.
     """
+    _tables.cache_clear()  # workers live on: let another job's table go before making one
     trained = [NORMAL[np.frombuffer(t.lower().encode(), np.uint8)].tobytes() for _, t in texts]
     seen = sorted(set(b"".join(trained)))
     classes = np.full(256, len(seen), np.int64)  # bytes no language has share one class
@@ -109,16 +110,18 @@ def _tables(texts: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray,
     parts, roots, base = [], [], 0
     for text in trained:
         following = suffix_automaton(text)
-        steps = np.zeros((len(following), width), np.int64)
+        steps = np.zeros((len(following), width), np.int32)
         for state, moves in enumerate(following):
             if moves:
                 steps[state, classes[list(moves)]] = list(moves.values())
-        table = np.where(steps > 0, 2 * (base + steps * width), 2 * (base + steps[0] * width) + 1)
-        table[:, -1] = 2 * (base + np.arange(len(following)) * width)
-        parts.append(table.ravel())
+        ended = steps == 0
+        steps[ended] = np.broadcast_to(steps[0], steps.shape)[ended]
+        steps = 2 * (base + steps * width) + ended
+        steps[:, -1] = 2 * (base + np.arange(len(following)) * width)
+        parts.append(steps.astype(np.int32, copy=False).ravel())
         roots.append(base)
-        base += table.size
-    return np.concatenate(parts).astype(np.int32), np.array(roots, np.int32), classes
+        base += steps.size
+    return np.concatenate(parts), np.array(roots, np.int32), classes
 
 
 def phrase_counts(data: np.ndarray, offsets: np.ndarray,

@@ -40,6 +40,8 @@ def add_columns(df: DataFrame, text: str, schema: str,
             columns = [batch.column(batch.schema.get_field_index(n)) for n in kept_names]
             found = compute(batch.column(batch.schema.get_field_index(text)))
             yield pa.RecordBatch.from_arrays([*columns, *found], [*kept_names, *new.names])
+            del batch, columns, found
+            pa.default_memory_pool().release_unused()  # workers live on after the task
 
     return read.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
