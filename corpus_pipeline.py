@@ -50,7 +50,8 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cuts benchmark passages out of the texts; the documents stay."""
     plain, back = _apart(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return back(decontamination.remove_hits(decontamination.find_benchmark(plain, benchmark)))
+    # Written in between, so that each task needs one Python worker at a time and not two.
+    return back(decontamination.remove_hits(stored(decontamination.find_benchmark(plain, benchmark))))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
