@@ -135,7 +135,7 @@ def phrase_counts(data: np.ndarray, offsets: np.ndarray,
     place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = offsets[owner] + place * PIECE
     sizes = np.minimum(PIECE, offsets[owner + 1] - starts)
-    codes = classes[NORMAL[data]].astype(np.int32)
+    codes = classes.astype(np.int16)[NORMAL[data]]
     total = np.zeros((len(lengths), len(roots)))
     order = np.argsort(-sizes, kind="stable")
     for at in range(0, len(order), PIECES):

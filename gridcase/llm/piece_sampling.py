@@ -24,9 +24,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcase.llm.textbatch import BLOCK_BYTES, _byte_codes, _spans, add_columns, mix, utf8
+from gridcase.llm.textbatch import _byte_codes, _spans, add_columns, mix, utf8
 
 SPACE = 0x20
+# Texts share a lattice up to this many bytes; a block takes some hundred times its size in memory.
+BLOCK_BYTES = 1 << 19
 # Longer words are cut into parts of about this many bytes, at character starts.
 LONGEST = 48
 STEPS = 64
