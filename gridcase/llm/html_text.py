@@ -20,15 +20,19 @@ from gridcase.llm.textbatch import add_columns
 
 TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
                  r"|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z))", re.DOTALL)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-                    re.IGNORECASE)
-START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
+# A name, and a value in double, single or no quotes.
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
+MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+UNSHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
+START = re.compile(r"\s*(\d{1,9})")
 WHITE = re.compile(r"[ \t\n\r\f\v]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template noscript iframe noembed noframes object audio video canvas svg "
                    "datalist textarea select title".split())
+# Elements that may stand in a head; any other one, and text, ends it.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = PARAGRAPHS | frozenset("html body address article aside center details dd dialog div dt fieldset figcaption "
                                 "footer form header hgroup hr legend li main menu nav section summary tr thead tbody "
@@ -58,6 +62,22 @@ class Element:
         self.name, self.attributes, self.children = name, attributes, []
 
 
+def attributes(raw: str) -> dict[str, str]:
+    """Values by name in small letters, from the inside of a start tag; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hidden(raw: str) -> bool:
+    """Whether a start tag's attributes keep its element from being shown."""
+    if not MAY_HIDE.search(raw):
+        return False
+    named = attributes(raw)
+    return "hidden" in named or bool(UNSHOWN.search(named.get("style", "")))
+
+
 def parse(html: str) -> Element:
     """The element tree; children are elements and strings with entities decoded."""
     root = Element("html")
@@ -68,8 +88,14 @@ def parse(html: str) -> Element:
             open_names[element.name] -= 1
         del stack[depth:]
 
+    def end_head() -> None:
+        while stack[-1].name == "head":
+            close(len(stack) - 1)
+
     def text(raw: str) -> None:
         if raw:
+            if stack[-1].name == "head" and WHITE.sub("", raw):
+                end_head()
             stack[-1].children.append(unescape(raw) if "&" in raw else raw)
 
     while match := TAG.search(html, at):
@@ -86,6 +112,8 @@ def parse(html: str) -> Element:
             continue
         if name == "html":
             continue
+        if name not in HEAD:
+            end_head()
         if name in ENDS:
             ended, bounds = ENDS[name]
             if any(open_names.get(e) for e in ended):
@@ -182,7 +210,7 @@ def render(root: Element) -> str:
             continue
         name = node.name
         if not leaving:
-            if name in UNSEEN or node.attributes and HIDDEN.search(node.attributes):
+            if name in UNSEEN or node.attributes and hidden(node.attributes):
                 continue
             if name == "br":
                 out.end_line(keep_empty=True)
@@ -194,7 +222,7 @@ def render(root: Element) -> str:
             if name == "pre":
                 preformatted += 1
             elif name in ("ul", "ol", "menu"):
-                start = START.search(node.attributes)
+                start = START.match(attributes(node.attributes).get("start", ""))
                 lists.append([name, int(start[1]) if start else 1])
             elif name == "table":
                 tables.append([])
