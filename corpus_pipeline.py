@@ -57,7 +57,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts by their kind; the documents stay."""
     plain, back = _apart(docs)
-    return back(secret_scan.redact_secrets(plain, F.col("source"), F.concat_ws("/", "source", "lang")))
+    return back(secret_scan.redact_secrets(plain, F.col("source"), F.xxhash64("text")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Secret scanning with corpus-wide ownership of each candidate.
 
 Patterns find candidate credentials in whole texts. How a candidate spreads
-over the corpus then separates two kinds that look alike: a key that many
-owners have is a copied example, while one that a single owner has, and that
-looks random, is probably live. Candidates are compared by hash, so the
+over the corpus then separates two kinds that look alike: a key that is widely
+copied, over many owners or many repositories, is an example, while one that
+few have, and that looks random, is probably live, also if it leaked twice. Candidates are compared by hash, so the
 aggregation never moves the secrets themselves.
 """
 
@@ -26,16 +26,20 @@ ASSIGNMENT = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]
                         re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Kinds that count if the corpus says the value is one owner's own.
+# Kinds that count unless the corpus says that the value is widely copied.
 OWNED = {
-    "github": re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    "github": re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{36,}"),
     "slack": re.compile(r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     "google": re.compile(r"AIza[A-Za-z0-9_-]{35}"),
     "stripe": re.compile(r"[sr]k_live_[A-Za-z0-9]{16,}"),
     "jwt": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    "private_key": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
-    "url_login": re.compile(r"(?<=://)[^\s/:@]{1,64}:[^\s/:@]{6,64}(?=@)"),
+    # Line breaks may be escaped, as in JSON.
+    "private_key": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++|\\++[nr])++"
+                              r"-----END [A-Z ]*PRIVATE KEY-----"),
+    "url_login": re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]{6,}+(?=@)"),
 }
+# A value with more owners or more repositories is widely copied.
+MAX_OWNERS, MAX_REPOSITORIES = 9, 99
 KINDS = ["assign", "access", "hex", *OWNED]
 # Values that documentation uses in place of a secret.
 PLACEHOLDER = re.compile(r"example|sample|changeme|placeholder|dummy|your|xxxx|1234567|abcdef0", re.IGNORECASE)
@@ -87,13 +91,15 @@ def ownership(found: DataFrame) -> DataFrame:
     return per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def scan(docs: DataFrame, owner: F.Column, repository: F.Column, max_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, owner: F.Column, repository: F.Column, max_owners: int = MAX_OWNERS,
+         max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Secrets in ``docs`` (columns ``doc_id`` and ``text``), one row per row.
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), the number and digest
     of the always-counted kinds, ``secrets`` (start, kind, end, and ``live``:
-    random-looking and with at most ``max_owners`` owners in the corpus) and
-    ``n_examples`` (candidates copied by more owners, or placeholders). The
+    random-looking, with at most ``max_owners`` owners and ``max_repositories``
+    repositories in the corpus) and ``n_examples`` (candidates that are copied
+    more widely, or placeholders). The
     always-counted kinds are in ``secrets`` whatever the corpus says, others
     only if live. Null and empty texts have none; a null owner or repository
     counts as one of its own. Other columns of ``docs`` are not used.
@@ -108,7 +114,7 @@ def scan(docs: DataFrame, owner: F.Column, repository: F.Column, max_owners: int
     # A hot value has many rows on one side only, which adaptive execution splits.
     judged = found.join(spread, "value").select(
         "doc_id", "text_key", "start", "kind", "end",
-        (F.col("random") & (F.col("owners") <= max_owners)).alias("live"))
+        (F.col("random") & (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live"))
     by_text = judged.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("all"))
     none = F.array().cast("array<struct<start:long,kind:int,end:long,live:boolean>>")
@@ -152,11 +158,11 @@ def redact_secrets(docs: DataFrame, owner: F.Column, repository: F.Column) -> Da
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document; a source is an owner, its texts of one language a repository."""
+    """Secrets in every document; a source is an owner, and each distinct text in it a repository."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.transform("secrets", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
-    found = scan(docs, F.col("source"), F.concat_ws("/", F.col("source"), F.col("lang")))
+    found = scan(docs, F.col("source"), F.xxhash64("text"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256",
                         F.array_join(spans, ",").alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"), "n_examples")
