@@ -29,9 +29,9 @@ from gridcase.llm.textbatch import _byte_codes, _spans, add_columns, mix, utf8
 SPACE = 0x20
 # Texts share a lattice up to this many bytes; a block takes some hundred times its size in memory.
 BLOCK_BYTES = 1 << 19
-# Longer words are cut into parts of about this many bytes, at character starts.
-LONGEST = 48
-STEPS = 64
+# Sums over the paths to places further into a word than this are kept as
+# logarithms, since they would become too small for a number.
+LINEAR = 48
 # What the shares of the edges into one place add up to.
 WHOLE = 1 << 36
 
@@ -117,22 +117,11 @@ class Vocabulary:
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where words begin: a space after another byte, a text's start, or a cut in a long word."""
+    """Where words begin: a space after another byte, or a text's start."""
     begins = data == SPACE
     begins[1:] &= data[:-1] != SPACE
     begins[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
-    starts = np.flatnonzero(begins)
-    sizes = np.diff(np.append(starts, len(data)))
-    if len(sizes) and sizes.max() > LONGEST:
-        cuts = np.repeat(starts, (sizes - 1) // LONGEST)
-        parts = (sizes - 1) // LONGEST
-        cuts += LONGEST * (1 + np.arange(len(cuts)) - np.repeat(np.cumsum(parts) - parts, parts))
-        for _ in range(3):  # on to the next character's first byte
-            inside = data[np.minimum(cuts, len(data) - 1)] & 0xC0 == 0x80
-            cuts += inside
-        begins[cuts[cuts < len(data)]] = True
-        starts = np.flatnonzero(begins)
-    return starts
+    return np.flatnonzero(begins)
 
 
 class Lattice:
@@ -175,7 +164,7 @@ class Lattice:
         into = np.zeros(total, np.int32)
         for _, target, _ in edges:
             into[target] += 1
-        level = np.argsort(inside.astype(np.uint8), kind="stable")
+        level = np.argsort(inside.astype(np.min_scalar_type(int(inside.max(initial=0)))), kind="stable")
         level = level[into[level] > 0]
         self.ends = np.append(0, np.cumsum(into[level]))
         slots = np.zeros(total, np.int32)
@@ -189,13 +178,22 @@ class Lattice:
         sums[self.first] = 1.0
         share = np.zeros(len(piece), np.int64)
         bounds = np.searchsorted(inside[level], np.arange(int(inside.max(initial=0)) + 2))
-        for a, b in zip(bounds[1:-1], bounds[2:]):
+        for depth, (a, b) in enumerate(zip(bounds[1:-1], bounds[2:]), 1):
+            if depth == LINEAR + 1:
+                with np.errstate(divide="ignore"):  # places that no path reaches
+                    sums, weight = np.log(sums), np.log(weight)
             if a < b:
                 low, high = self.ends[a], self.ends[b]
-                value = sums[source[low:high]] * weight[low:high]
-                reached = np.add.reduceat(value, self.ends[a:b] - low)
-                sums[level[a:b]] = reached
-                share[low:high] = value / np.repeat(reached, into[level[a:b]]) * WHOLE
+                first, edges_in = self.ends[a:b] - low, into[level[a:b]]
+                if depth <= LINEAR:
+                    value = sums[source[low:high]] * weight[low:high]
+                else:
+                    value = sums[source[low:high]] + weight[low:high]
+                    top = np.maximum.reduceat(value, first)
+                    value = np.exp(value - np.repeat(top, edges_in))
+                reached = np.add.reduceat(value, first)
+                sums[level[a:b]] = reached if depth <= LINEAR else top + np.log(reached)
+                share[low:high] = value / np.repeat(reached, edges_in) * WHOLE
         self.source, self.piece = source, piece
         self.rank = np.zeros(total, np.int32)
         self.rank[level] = np.arange(len(level))
@@ -234,7 +232,7 @@ def segment(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     lattice = Lattice(vocabulary, data, starts[example], (ends - starts)[example])
     first = np.searchsorted(starts, bounds)
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-    place = (np.arange(len(starts)) - first[text_of]).astype(np.uint64) * np.uint64(STEPS)
+    place = (starts - bounds[text_of]).astype(np.uint64)  # a word has no more steps than bytes
     own = keys[text_of]
 
     def uniform(live: np.ndarray, step: int) -> np.ndarray:
