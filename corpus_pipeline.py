@@ -41,9 +41,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
+    """Keeps one document of each group that shares 80 % of its runs of five words."""
     plain, back = _apart(docs)
-    return back(near_dedup.keep_one(plain))
+    return back(near_dedup.keep_one(plain, similarity=80, shingle=5))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

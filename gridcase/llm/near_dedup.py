@@ -1,14 +1,15 @@
 """Near-duplicate documents, by an inverted join over MinHash signatures.
 
-A document is the set of its three-word shingles. Two documents are linked if
-their sets overlap by 85 % or more, and linked documents form groups.
-
-Each signature has 20 coordinates. A coordinate joins four minima, so sets that
-share little rarely agree in one, and linked ones do in every second. Sets are
-posted under their coordinate values; a pair must agree in ``MATCHES``
-coordinates to be worth comparing. That saves postings twice. A pair with
-enough matches meets in at least one of the first 19 coordinates, so only those
-are posted. And a pair that agrees in an earlier coordinate is met there, so
+A document is the set of its shingles, three words each unless asked otherwise.
+Two documents are linked if their sets overlap by 85 % or more, or by another
+limit asked for, and linked documents form groups.
+
+A signature has coordinates that each join several minima, so sets that share
+little rarely agree in one, and linked ones do in about every second. Both
+numbers follow from the limit (see ``signature_shape``). Sets are posted under
+their coordinate values; a pair must agree in ``MATCHES`` coordinates to be
+worth comparing. That saves postings twice. A pair with enough matches meets
+before the last coordinate, so that one is not posted. And a pair that agrees in an earlier coordinate is met there, so
 later postings skip it. What is left is compared on the full sets.
 
 Equal sets count as one from the start. In large groups of similar sets not
@@ -24,6 +25,8 @@ rules out pairs in the join without losing a link.
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +38,31 @@ from gridcase.session import stored
 
 SHINGLE = 3
 SIMILARITY = 85  # per cent of the union
-COORDINATES = 20
-MINIMA = 4
-# A pair at the limit has fewer matches with a probability of 9 in a million.
 MATCHES = 2
-PREFIX = COORDINATES - MATCHES + 1
+MISSED = 1e-5  # highest probability that a pair at the limit has fewer matches
 HUBS = 16  # per posting
 SKETCH = 16  # longs
 POSTING = ["coordinate", "value"]
 
 
+def signature_shape(similarity: int) -> tuple[int, int]:
+    """Coordinates of a signature, and minima in each, for a limit in per cent.
+
+    As many minima as let a pair at the limit agree in about half of the
+    coordinates, and as few coordinates as keep its chance of being missed
+    within ``MISSED``.
+    """
+    if not 0 < similarity <= 100:
+        raise ValueError(f"a similarity of {similarity} per cent; it must be over 0 and at most 100")
+    share = min(similarity, 99) / 100
+    minima = min(16, max(1, round(log(0.5) / log(share))))
+    agree, coordinates = share ** minima, MATCHES
+    # Fewer than two matches: none, or one in any of the coordinates.
+    while (1 - agree) ** (coordinates - 1) * (1 - agree + coordinates * agree) > MISSED:
+        coordinates += 1
+    return coordinates, minima
+
+
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted within it, and where each text begins."""
     hashes, counts = words.hashes(), words.counts
@@ -59,8 +77,8 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.zeros(0, np.uint64)]), np.append(0, np.cumsum(sizes))
 
 
-def _signatures(size: int):
-    seeds = mix(np.arange(1, 2 * COORDINATES * MINIMA + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+def _signatures(size: int, coordinates: int, minima: int):
+    seeds = mix(np.arange(1, 2 * coordinates * minima + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
     factors, shifts = seeds[::2] | np.uint64(1), seeds[1::2]
 
     def compute(column: pa.Array) -> list:
@@ -69,20 +87,20 @@ def _signatures(size: int):
             shingles, bounds = shingle_hashes(words, size)
             sizes = np.diff(bounds)
             filled = sizes > 0
-            signature = np.zeros((len(sizes), COORDINATES), np.uint64)
+            signature = np.zeros((len(sizes), coordinates), np.uint64)
             node = np.zeros((len(sizes), 2), np.uint64)
             if filled.any():
                 starts = bounds[:-1][filled]
                 for i, (factor, shift) in enumerate(zip(factors, shifts)):
                     least = np.minimum.reduceat(shingles * factor + shift, starts)
-                    signature[filled, i // MINIMA] = mix(signature[filled, i // MINIMA] + least)
+                    signature[filled, i // minima] = mix(signature[filled, i // minima] + least)
                 node[filled, 0] = np.add.reduceat(shingles, starts)
                 node[filled, 1] = np.add.reduceat(mix(shingles ^ seeds[0]), starts)
             counts.append(sizes)
             nodes += [row.tobytes() if ok else None for row, ok in zip(node, filled)]
             signatures.append(signature.view(np.int64))
-        flat = np.concatenate([*signatures, np.zeros((0, COORDINATES), np.int64)]).ravel()
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, COORDINATES), pa.int32()), pa.array(flat))
+        flat = np.concatenate([*signatures, np.zeros((0, coordinates), np.int64)]).ravel()
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, coordinates), pa.int32()), pa.array(flat))
         return [pa.array(np.concatenate([*counts, np.zeros(0, np.int64)]), pa.int64()), pa.array(nodes, pa.binary()), lists]
 
     return compute
@@ -125,10 +143,11 @@ def _may_overlap(similarity: int) -> F.Column:
 
 def _met_pairs(postings: DataFrame, similarity: int) -> DataFrame:
     """Hubs with the sets in the same posting that may be linked to them, if apart; each pair once."""
+    coordinates, _ = signature_shape(similarity)
     earlier = F.lit(False)
-    for i in range(PREFIX - 1):
+    for i in range(coordinates - MATCHES):
         earlier = earlier | ((F.col("x.coordinate") > i) & _agree(i))
-    matches = sum((_agree(i).cast("int") for i in range(1, COORDINATES)), _agree(0).cast("int"))
+    matches = sum((_agree(i).cast("int") for i in range(1, coordinates)), _agree(0).cast("int"))
     met = ((F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.value") == F.col("y.value"))
            & (F.col("x.component") != F.col("y.component")) & _may_overlap(similarity) & ~earlier & (matches >= MATCHES))
     pairs = postings.filter("hub").alias("x").join(postings.alias("y"), met)
@@ -189,11 +208,13 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     the group has an id. Other columns of ``docs`` are not used.
     """
     read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    rows = stored(add_columns(read, "text", "n_shingles long, node binary, signature array<long>", _signatures(shingle), drop=("text",)))
+    coordinates, minima = signature_shape(similarity)
+    rows = stored(add_columns(read, "text", "n_shingles long, node binary, signature array<long>",
+                              _signatures(shingle, coordinates, minima), drop=("text",)))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     nodes = stored(rows.filter("node is not null").groupBy("node", "signature", F.col("n_shingles").alias("n"))
                    .agg(F.min(place).alias("sample")))
-    posted = nodes.select("node", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
+    posted = nodes.select("node", F.posexplode(F.slice("signature", 1, coordinates - MATCHES + 1)).alias("coordinate", "value"))
     shared = posted.groupBy("coordinate", "value").count().filter("count > 1").drop("count")
     met = stored(posted.join(stored(shared), ["coordinate", "value"]))
     chosen = stored(met.select("node").distinct().join(nodes, "node"))
@@ -215,13 +236,13 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates.
+def keep_one(docs: DataFrame, similarity: int = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates (see ``near_duplicates``).
 
     Keeps the row with the smallest id (the smallest text hash if ids repeat),
     and every row without words. Columns pass through unchanged.
     """
-    found = near_duplicates(docs).filter((F.col("n_shingles") == 0) | F.col("kept") & (F.col("text_key") == F.col("component_key")))
+    found = near_duplicates(docs, similarity, shingle).filter((F.col("n_shingles") == 0) | F.col("kept") & (F.col("text_key") == F.col("component_key")))
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), (F.col("n_shingles") == 0).alias("_empty")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_key"))
     joined = docs.join(found, same)

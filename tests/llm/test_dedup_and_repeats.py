@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from math import comb
 
 from gridcase.llm import near_dedup, repeated_passages
 
@@ -52,6 +53,14 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in zip(ids, sets)}
 
 
+def test_signatures_fit_the_similarity_asked_for():
+    assert near_dedup.signature_shape(85) == (20, 4)
+    for similarity in (1, 30, 50, 80, 85, 95, 100):
+        coordinates, minima = near_dedup.signature_shape(similarity)
+        agree = (similarity / 100) ** minima
+        assert sum(comb(coordinates, k) * agree ** k * (1 - agree) ** (coordinates - k) for k in range(near_dedup.MATCHES)) <= 1e-5
+
+
 def test_repeats_equal_brute_force_with_short_and_long_prefixes(spark, monkeypatch):
     texts, ids, docs = corpus(spark, 2)
     windows = Counter(tuple(t[i:i + 35]) for t in texts for i in range(len(t) - 34))
