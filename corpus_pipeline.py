@@ -37,7 +37,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drops documents without a language: those that are null or hold no letter."""
     plain, back = _apart(docs)
     found = language.identify(plain, language.training_texts(docs))
-    return back(found.filter(F.col("lang_pred") != language.UNDETERMINED))
+    # Without labelled texts to learn from, every language is undetermined.
+    return back(found.filter((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
