@@ -23,8 +23,8 @@ GROUP = ["lang", "source"]
 # log words, log word length, share of symbols, share of repeated words.
 FLOOR = (0.5, 0.1, 0.03, 0.1)
 FEATURES = [f"x{i}" for i in range(len(FLOOR))]
-# Chi-square with 4 degrees of freedom: median, and the rejection limit (p = 1e-8).
-MEDIAN, LIMIT = 3.357, 42.7
+# Chi-square with 4 degrees of freedom: median, and the rejection limit (p = 0.001).
+MEDIAN, LIMIT = 3.357, 18.47
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
