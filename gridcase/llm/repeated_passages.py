@@ -1,8 +1,9 @@
-"""Removal of passages that a corpus repeats, by prefix-partitioned suffix trees.
+"""Removal of passages that a corpus repeats, by hashed windows in groups of equal prefix.
 
 A word is removed if it lies in a window of 35 words that also starts
-elsewhere. In a suffix tree over all texts, those windows are the internal
-nodes at least 35 words deep. The tree is never built as a whole:
+elsewhere. A suffix tree over all texts would have those windows at its internal
+nodes of 35 words or more. No tree is built, since only equality over 35 words
+decides:
 
 1. Most suffixes are unique and can be ruled out. Each window has an anchor,
    the smallest of its runs of eight words, so equal windows have equal
@@ -11,8 +12,8 @@ nodes at least 35 words deep. The tree is never built as a whole:
    windows around an anchor repeats, all of them are settled at once.
 2. The suffixes left are split by prefix: 12 words, and 24 or all 35 where so
    many suffixes share the prefix that they would not fit in memory.
-3. Each group is sorted by its words. Neighbours that agree over 35 words hang
-   under one deep internal node, and their windows are marked.
+3. Each group is sorted by its hashes. Neighbours that agree over 35 words are
+   repeats, and their windows are marked.
 
 Words are compared by 64-bit hashes, at least two independent ones per window.
 """
