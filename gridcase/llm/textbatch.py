@@ -46,6 +46,14 @@ def add_columns(df: DataFrame, text: str, schema: str,
     return read.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and where each text starts; null is empty."""
     column = texts.cast(pa.large_binary())
