@@ -22,15 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.llm.checksums import WordChecksums, add_byte
-from gridcase.llm.textbatch import ALPHANUMERIC, Words, add_columns, unused_name, word_blocks
+from gridcase.llm.textbatch import ALPHANUMERIC, LOWER, Words, add_columns, unused_name, word_blocks
 from gridcase.session import stored
 
 BUCKETS = 10_000
 SEED = 42
 PIVOTS = 31
 PLACES = 33  # low bits of monotonically_increasing_id that count rows within a partition
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 
 
 def run_buckets(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

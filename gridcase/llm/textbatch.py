@@ -76,6 +76,11 @@ SPACED = _is_word(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
 ALPHANUMERIC = _is_word(lambda b: b < 0x80 and not chr(b).isalnum())
 
 
+# What lower-casing A to Z makes of each byte.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over the whole word."""
     x = x ^ (x >> np.uint64(30))
@@ -158,6 +163,17 @@ def window_hashes(words: np.ndarray, size: int, lane: int = 0) -> np.ndarray:
     return _spans(words, starts, starts + size, lane + 7)
 
 
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number of each block's first text, its bytes, and where its texts start in them."""
+    data, offsets = utf8(texts)
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
+        bounds = offsets[first:last + 1]
+        yield first, data[bounds[0]:bounds[-1]], bounds - bounds[0]
+        first = last
+
+
 def word_blocks(texts: pa.Array, is_word: np.ndarray, lower: bool = False,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, Words]]:
     """The words of all texts, about ``block_bytes`` of text at a time.
@@ -165,10 +181,5 @@ def word_blocks(texts: pa.Array, is_word: np.ndarray, lower: bool = False,
     Yields the number of the block's first text with its words. A text is
     never cut: a longer one has a block of its own.
     """
-    data, offsets = utf8(texts)
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
-        bounds = offsets[first:last + 1]
-        yield first, Words(data[bounds[0]:bounds[-1]], bounds - bounds[0], is_word, lower)
-        first = last
+    for first, data, bounds in text_blocks(texts, block_bytes):
+        yield first, Words(data, bounds, is_word, lower)

@@ -143,9 +143,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``target_uri``, ``refers_to``, ``payload``,
     ``payload_bytes``, ``payload_digest`` and ``intact``. Size and digest are those of the
     payload that was read, or for a revisit those that its header gives for the
-    shared one. ``intact`` is false if the payload isn't the one that the header
-    describes. Records behind a broken length are left out, as nothing tells
-    where they start. Files without a record give no rows.
+    shared one. The payload of an HTTP response leaves out the HTTP header; that of
+    another record is its block. ``intact`` is false if the record is cut short or
+    has another payload than its (hexadecimal) digest says. Records behind a
+    wrong length are left out, as nothing tells where they start. Files without a
+    record give no rows.
     """
     pieces = _pieces(spark, path)
     places = true_records(pieces)
@@ -159,19 +161,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(texts, MAGIC).alias("value")).select("record_bytes", "value")
 
     text = F.substring(F.col("value").cast("binary"), F.lit(1), F.col("record_bytes").cast("int")).cast("string")
-    records = whole.unionByName(joined).select(F.split(text, BLANK, 3).alias("parts"))
-    head, http = F.col("parts")[0], F.concat(F.lit(BREAK), F.col("parts")[1])
-    payload, revisit = F.coalesce(F.get("parts", F.lit(2)), F.lit("")), F.col("record_type") == "revisit"
+    records = whole.unionByName(joined).select(
+        (F.octet_length("value") >= F.col("record_bytes")).alias("complete"), F.split(text, BLANK, 2).alias("parts")).select(
+        "complete", F.col("parts")[0].alias("head"), F.col("parts")[1].alias("block"))
+    http = F.coalesce(_field(F.col("head"), "Content-Type").startswith("application/http"), F.lit(False))
+    records = records.withColumn("parts", F.when(http, F.split("block", BLANK, 2)).otherwise(F.array(F.lit(""), "block"))).drop("block")
+    head, revisit = F.col("head"), F.col("record_type") == "revisit"
+    digest = F.substring_index(_field(head, "WARC-Payload-Digest"), ":", -1)
     return records.select(
         _field(head, "WARC-Record-ID").alias("record_id"), _field(head, "WARC-Type").alias("record_type"),
         _field(head, "WARC-Target-URI").alias("target_uri"), _field(head, "WARC-Refers-To").alias("refers_to"),
-        payload.alias("payload"), _field(http, "Content-Length").try_cast("long").alias("_bytes"),
-        F.substring_index(_field(head, "WARC-Payload-Digest"), ":", -1).alias("_digest"),
-    ).withColumns({
-        "payload_bytes": F.when(revisit, F.col("_bytes")).otherwise(F.octet_length("payload").cast("long")),
-        "payload_digest": F.when(revisit, F.col("_digest")).otherwise(F.sha1(F.col("payload").cast("binary"))),
-    }).withColumn("intact", F.coalesce((F.col("payload_bytes") == F.col("_bytes")) & (F.col("payload_digest") == F.col("_digest")),
-                                       F.lit(False))).drop("_bytes", "_digest")
+        F.coalesce(F.get("parts", F.lit(1)), F.lit("")).alias("payload"), digest.alias("given"), "complete",
+        _field(F.concat(F.lit(BREAK), F.col("parts")[0]), "Content-Length").try_cast("long").alias("given_bytes"),
+    ).select(
+        "record_id", "record_type", "target_uri", "refers_to", "payload",
+        F.when(revisit, F.col("given_bytes")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, F.col("given")).otherwise(F.sha1(F.col("payload").cast("binary"))).alias("payload_digest"),
+        "complete", "given",
+    ).select("record_id", "record_type", "target_uri", "refers_to", "payload", "payload_bytes", "payload_digest",
+             (F.col("complete") & ~F.coalesce(F.col("given").rlike("^[0-9a-f]{40}$") & (F.col("given") != F.col("payload_digest")),
+                                              F.lit(False))).alias("intact"))
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
