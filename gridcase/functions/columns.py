@@ -93,3 +93,14 @@ def hours_in_record_year(year) -> Column:
     y = col_or(year)
     leap = (F.pmod(y, F.lit(4)) == 0) & ~y.isin(*SHORT_LEAP_YEARS)
     return F.when(leap, F.lit(8784)).otherwise(F.lit(8760))
+
+
+def in_places(found: str, size: F.Column) -> F.Column:
+    """An array of ``size`` values from ``found``: structs of ``place`` (from 0) and ``value``, sorted by place.
+
+    Places that ``found`` doesn't name are null. Takes time in proportion to ``size``.
+    """
+    gap = lambda n: F.transform(F.array_repeat(F.lit(0), n.cast("int")), lambda _: F.lit(None))
+    before = lambda i: F.when(i > 0, F.get(found, i - 1)["place"]).otherwise(F.lit(-1))
+    filled = F.flatten(F.transform(found, lambda e, i: F.concat(gap(e["place"] - before(i) - 1), F.array(e["value"]))))
+    return F.concat(filled, gap(size - 1 - F.element_at(found, -1)["place"]))

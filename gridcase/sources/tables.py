@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcase.sources.versions import is_versioned, read_current
+
 # Schema of each table this library reads, by column name.
 TABLE_SCHEMAS = {
     "study_cases": "case_id bigint, case_name string, weather_years array<int>, "
@@ -43,6 +45,9 @@ TABLE_SCHEMAS = {
                         "ts timestamp_ntz, series string, mw double, loaded_at timestamp",
 }
 
+# Tables of the case inputs, which an import replaces together.
+CASE_TABLES = [name for name in TABLE_SCHEMAS if name != "dispatch_results"]
+
 TABLE_COLUMNS = {name: [field.split()[0] for field in ddl.split(", ")]
                  for name, ddl in TABLE_SCHEMAS.items()}
 
@@ -55,8 +60,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one study table by name with its declared schema.
 
     Columns are matched by name; a declared schema spares the footer scan
-    that schema inference would run on every read.
+    that schema inference would run on every read. A study of imported cases
+    gives the current version of each.
     """
+    if name in CASE_TABLES and is_versioned(spark, root):
+        return read_current(spark, root, f"{name}.parquet", TABLE_SCHEMAS[name], "case_id bigint")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
