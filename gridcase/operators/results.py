@@ -227,13 +227,13 @@ def result_variable(file_name="file_name"):
     return expr
 
 
-def results_table(cells: DataFrame) -> DataFrame:
+def results_table(cells: DataFrame, *more: str) -> DataFrame:
     """Current cells as the long results table: one row per case, year,
-    variable, series and hour; NaN becomes null."""
+    variable, series and hour; NaN becomes null. Also has the columns ``more``."""
     return (_dated(cells)
             .select("case_id", "year", result_variable().alias("variable"), "series", "ts",
                     hour_of_year("ts", "year").alias("hour"),
-                    nan_to_null("mw").alias("mw"), "loaded_at"))
+                    nan_to_null("mw").alias("mw"), "loaded_at", *more))
 
 
 def undated_rows(results: DataFrame) -> DataFrame:
@@ -241,51 +241,34 @@ def undated_rows(results: DataFrame) -> DataFrame:
     return results.filter(folder_year("result_folder").isNull())
 
 
-def cell_statistics(results: DataFrame) -> DataFrame:
-    """Current cells with their row counts, after one shuffle on the cell key.
+def counted_cells(results: DataFrame) -> DataFrame:
+    """The results table with the row counts of each cell, after one shuffle on the cell key.
 
-    Adds ``n_rows`` (rows delivered for the cell) and ``n_distinct`` (distinct
-    rows among them) to the current-cell columns, so the ingest report needs
-    no second pass over the raw rows.
+    ``n_rows`` are the rows delivered for the cell and ``n_distinct`` the distinct ones
+    among them, so a report of the load needs no second pass over the raw rows.
     """
-    per_row = (results.repartition(*CELL)
+    per_row = (_dated(results.withColumn("year", folder_year("result_folder"))).repartition(*CELL)
                .groupBy(*CELL, "loaded_at", "mw").agg(F.count("*").alias("n")))
     per_delivery = (per_row.groupBy(*CELL, "loaded_at")
                     .agg(F.max("mw").alias("mw"), F.sum("n").alias("n_rows"),
                          F.count("*").alias("n_distinct")))
-    return (per_delivery.groupBy(*CELL)
-            .agg(F.max("loaded_at").alias("loaded_at"),
-                 F.max_by("mw", "loaded_at").alias("mw"),
-                 F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"))
-            .withColumn("year", folder_year("result_folder")))
+    cells = (per_delivery.groupBy(*CELL)
+             .agg(F.max("loaded_at").alias("loaded_at"),
+                  F.max_by("mw", "loaded_at").alias("mw"),
+                  F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"))
+             .withColumn("year", folder_year("result_folder")))
+    return results_table(cells, "n_rows", "n_distinct")
 
 
-def ingest_report(stats: DataFrame) -> DataFrame:
+def ingest_report(cells: DataFrame, undated: DataFrame) -> DataFrame:
     """Rows read, exact repeats and superseded rows dropped, cells kept and rows
-    quarantined, as one aggregated row of ``cell_statistics``."""
-    dated = F.col("year").isNotNull()
-    return stats.agg(
-        F.sum("n_rows").alias("rows_read"),
-        F.sum(F.col("n_rows") - F.col("n_distinct")).alias("exact_repeats"),
-        F.sum(F.when(dated, F.col("n_distinct") - 1).otherwise(0)).alias("superseded_rows"),
-        F.count(F.when(dated, True)).alias("cells_kept"),
-        F.sum(F.when(~dated, F.col("n_rows")).otherwise(0)).alias("rows_quarantined"))
-
-
-def merge_current(existing: DataFrame, batch_cells: DataFrame) -> DataFrame:
-    """Merge current cells of a new delivery into the current results table.
-
-    Both sides carry (case_id, year, variable, series, ts, hour, mw,
-    loaded_at). Per cell the later ``loaded_at`` wins and the batch wins a
-    tie, so applying the same batch twice changes nothing.
-    """
-    key = ["case_id", "year", "variable", "series", "ts"]
-    tagged = (existing.withColumn("from_batch", F.lit(0))
-              .unionByName(batch_cells.withColumn("from_batch", F.lit(1))))
-    rank = F.struct("loaded_at", "from_batch")
-    return (tagged.groupBy(*key)
-            .agg(F.max_by(F.struct("hour", "mw", "loaded_at"), rank).alias("kept"))
-            .select(*key, "kept.hour", "kept.mw", "kept.loaded_at"))
+    quarantined, as one row: from loaded ``counted_cells`` and the quarantined rows."""
+    kept = cells.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"), F.coalesce(F.sum("n_distinct"), F.lit(0)).alias("d"), F.count("*").alias("cells_kept"))
+    apart = undated.groupBy(*undated.columns).count().agg(F.coalesce(F.sum("count"), F.lit(0)).alias("undated"), F.count("*").alias("undated_distinct"))
+    return kept.join(F.broadcast(apart), F.lit(True)).select(
+        (F.col("n") + F.col("undated")).alias("rows_read"),
+        (F.col("n") - F.col("d") + F.col("undated") - F.col("undated_distinct")).alias("exact_repeats"),
+        (F.col("d") - F.col("cells_kept")).alias("superseded_rows"), "cells_kept", F.col("undated").alias("rows_quarantined"))
 
 
 # ---------------------------------------------------------------- result file totals

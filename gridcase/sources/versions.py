@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcase.session import stored
 from gridcase.sources.writers import path_exists
 
 MANIFEST = "manifest"
@@ -62,8 +63,11 @@ class NewVersion:
 def read_current(spark: SparkSession, root: str, table: str, schema: str, keys: str) -> DataFrame:
     """The current rows of ``table``, which has the columns ``schema``.
 
-    ``keys`` (DDL) are the columns that name a part, as published.
+    ``keys`` (DDL) are the columns that name a part, as published. Where nothing is
+    published yet there are no rows.
     """
+    if not is_versioned(spark, root):
+        return spark.createDataFrame([], schema)
     listed = _manifest(spark, root, keys)
     names = [c for c in listed.columns if c not in ("version", "whole")]
     current = listed.groupBy(*names).agg(F.max("version").alias("version"))
@@ -74,3 +78,24 @@ def read_current(spark: SparkSession, root: str, table: str, schema: str, keys:
     if used.n > used.parts:  # some parts have been replaced
         rows = rows.join(current, [*names, "version"], "left_semi")
     return rows.select(*columns)
+
+
+def merge_greatest(spark: SparkSession, root: str, table: str, schema: str, keys: str,
+                   rows: DataFrame, cell: list[str], rank: list[str], quarantine: DataFrame | None = None) -> None:
+    """Merges ``rows`` into ``table``: of each ``cell`` the row with the greatest ``rank`` stays.
+
+    ``cell`` and ``rank`` are all columns of the table, and ``cell`` includes the
+    ``keys`` of its parts. Only parts that ``rows`` touches are read and written again. As the greatest row
+    doesn't depend on order, merging rows twice, late or in other portions gives
+    the same table. Rows of ``quarantine`` are kept with the version.
+    """
+    rows = stored(rows.select(*cell, *rank))
+    names = [field.split()[0] for field in keys.split(", ")]
+    touched = rows.select(*names).distinct()
+    current = read_current(spark, root, table, schema, keys).join(touched, names, "left_semi")
+    merged = rows.unionByName(current.select(*cell, *rank)).groupBy(*cell).agg(F.max(F.struct(*rank)).alias("kept")).select(*cell, "kept.*")
+    version = NewVersion(spark, root)
+    version.write(table, merged, tuple(names))
+    if quarantine is not None:
+        version.write("quarantine", quarantine)
+    version.publish(touched)
