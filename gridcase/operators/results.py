@@ -160,6 +160,26 @@ def loss_of_load_hours(hourly: DataFrame) -> DataFrame:
             .withColumn("lolh_share", F.col("lolh") / F.col("n_hours")))
 
 
+def lost_load_hours(results: DataFrame) -> DataFrame:
+    """The hours of ``unserved_energy_by_hour`` with unserved power, from lost-load cells alone."""
+    cells = _dated(current_cells(results, files=[THERMAL_FILE], series_filter=_is_voll()))
+    return cells.groupBy("case_id", "year", "ts").agg(F.sum(zero_if_missing("mw")).alias("nse_mw")).filter("nse_mw > 0")
+
+
+def shortfall_events(hours: DataFrame) -> DataFrame:
+    """Unbroken spells of unserved demand, from ``lost_load_hours``.
+
+    Within a case-year, an hour less its number among the short hours stays the
+    same until an hour is left out, so it names the spell.
+    """
+    number = F.row_number().over(Window.partitionBy("case_id", "year").orderBy("ts"))
+    spell = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts")) - number
+    peak = F.max(F.struct("nse_mw", (-F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))).alias("early"), "ts"))
+    return (hours.withColumn("spell", spell).groupBy("case_id", "year", "spell")
+            .agg(F.min("ts").alias("start_ts"), F.count("*").alias("n_hours"), F.sum("nse_mw").alias("nse_mwh"), peak.alias("peak"))
+            .select("case_id", "year", "start_ts", "n_hours", "nse_mwh", F.col("peak.nse_mw").alias("peak_mw"), F.col("peak.ts").alias("peak_ts")))
+
+
 def peak_unserved_hour(hourly: DataFrame) -> DataFrame:
     """Largest hourly unserved power per case-year and the earliest hour it occurs."""
     key = F.struct((-F.col("nse_mw")).alias("neg"), F.col("ts").alias("ts"))
@@ -385,6 +405,16 @@ SELECT case_id, year, count(*) FILTER (WHERE nse_mw > 0) AS lolh, count(*) AS n_
 FROM hourly GROUP BY case_id, year
 """
 
+SHORTFALL_EVENTS_SQL = f"""
+WITH short AS (SELECT * FROM ({UNSERVED_ENERGY_BY_HOUR_SQL}) WHERE nse_mw > 0),
+starts AS (SELECT *, CASE WHEN lag(ts) OVER w = ts - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS starts
+           FROM short WINDOW w AS (PARTITION BY case_id, year ORDER BY ts)),
+events AS (SELECT *, sum(starts) OVER (PARTITION BY case_id, year ORDER BY ts) AS event FROM starts)
+SELECT case_id, year, min(ts) AS start_ts, count(*) AS n_hours, sum(nse_mw) AS nse_mwh,
+       max(nse_mw) AS peak_mw, arg_min(ts, (-nse_mw, ts)) AS peak_ts
+FROM events GROUP BY case_id, year, event
+"""
+
 PEAK_UNSERVED_HOUR_SQL = f"""
 WITH hourly AS ({UNSERVED_ENERGY_BY_HOUR_SQL})
 SELECT case_id, year, max(nse_mw) AS peak_nse_mw,

@@ -47,6 +47,11 @@ def fuel_burn_by_fuel(spark: SparkSession, root: str) -> DataFrame:
     return A.fuel_burn_by_fuel(_results(m), m.curves, m.tables.plant_units, m.fuel_prices)
 
 
+def thermal_emissions(spark: SparkSession, root: str) -> DataFrame:
+    m = CaseModel(spark, root)
+    return A.thermal_emissions(_results(m), m.curves, m.tables.plant_units, m.tables.fuel_prices)
+
+
 def production_cost(spark: SparkSession, root: str) -> DataFrame:
     m = CaseModel(spark, root)
     return A.production_cost(_results(m), m.costs)

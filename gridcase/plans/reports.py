@@ -34,6 +34,10 @@ def loss_of_load_hours(spark: SparkSession, root: str) -> DataFrame:
     return R.loss_of_load_hours(hourly)
 
 
+def shortfall_events(spark: SparkSession, root: str) -> DataFrame:
+    return R.shortfall_events(R.lost_load_hours(StudyTables(spark, root).dispatch_results))
+
+
 def peak_unserved_hour(spark: SparkSession, root: str) -> DataFrame:
     hourly = R.unserved_energy_by_hour(StudyTables(spark, root).dispatch_results)
     return R.peak_unserved_hour(hourly)

@@ -12,6 +12,7 @@ CASES = [
     (P.voll_series_filter, R.VOLL_SERIES_SQL, ["case_id", "year", "series", "ts"]),
     (P.nse_by_zone_year, R.NSE_BY_ZONE_YEAR_SQL, ["case_id", "year", "zone"]),
     (P.loss_of_load_hours, R.LOSS_OF_LOAD_HOURS_SQL, ["case_id", "year"]),
+    (P.shortfall_events, R.SHORTFALL_EVENTS_SQL, ["case_id", "year", "start_ts"]),
     (P.peak_unserved_hour, R.PEAK_UNSERVED_HOUR_SQL, ["case_id", "year"]),
     (P.worst_weather_years, R.WORST_WEATHER_YEARS_SQL, ["case_id", "rank"]),
     (P.expected_unserved_energy, R.EXPECTED_UNSERVED_ENERGY_SQL, ["case_id"]),
@@ -78,3 +79,24 @@ def test_current_cell_rule_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, schema)
     got = {(r.case_id, r.year): r.nse_mwh for r in R.unserved_energy_by_year(df).collect()}
     assert got == {(7, 1998): 3.0, (7, 1999): 0.0}
+
+
+def test_shortfall_events_on_made_up_hours(spark):
+    """Two spells with a gap of one hour, one across a month's end; each sum law holds."""
+    import datetime as dt
+    hour = lambda d, h: dt.datetime(1998, 1, d, h)
+    rows = [(1, 1998, hour(31, 22), 2.0), (1, 1998, hour(31, 23), 5.0), (1, 1998, dt.datetime(1998, 2, 1), 5.0),
+            (1, 1998, dt.datetime(1998, 2, 1, 2), 1.0), (2, 1998, hour(31, 23), 3.0), (1, 1999, dt.datetime(1999, 1, 1), 4.0)]
+    hours = spark.createDataFrame(rows, "case_id long, year int, ts timestamp_ntz, nse_mw double")
+    assert sorted(map(tuple, R.shortfall_events(hours).collect())) == [
+        (1, 1998, hour(31, 22), 3, 12.0, 5.0, hour(31, 23)), (1, 1998, dt.datetime(1998, 2, 1, 2), 1, 1.0, 1.0, dt.datetime(1998, 2, 1, 2)),
+        (1, 1999, dt.datetime(1999, 1, 1), 1, 4.0, 4.0, dt.datetime(1999, 1, 1)), (2, 1998, hour(31, 23), 1, 3.0, 3.0, hour(31, 23))]
+
+
+def test_shortfall_events_add_up_to_the_yearly_reports(spark):
+    events = P.shortfall_events(spark, sf_dir("sf0.01")).toPandas().groupby(["case_id", "year"])[["n_hours", "nse_mwh"]].sum()
+    hours = P.loss_of_load_hours(spark, sf_dir("sf0.01")).toPandas().set_index(["case_id", "year"])
+    energy = P.unserved_energy_by_year(spark, sf_dir("sf0.01")).toPandas().set_index(["case_id", "year"])
+    both = hours[["lolh"]].join(energy).join(events.add_prefix("event_")).fillna(0)
+    assert (both["lolh"] == both["event_n_hours"]).all()
+    assert ((both["nse_mwh"] - both["event_nse_mwh"]).abs() < 1e-6 * (1 + both["nse_mwh"])).all()
