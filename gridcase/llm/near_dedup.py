@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcase.llm.textbatch import SPACED, Words, add_columns, mix, window_hashes, word_blocks
+from gridcase.llm.textbatch import SPACED, Words, add_columns, mix, unused_name, window_hashes, word_blocks
 from gridcase.operators.components import connected_components
 from gridcase.session import stored
 
@@ -40,6 +40,7 @@ SHINGLE = 3
 SIMILARITY = 85  # per cent of the union
 MATCHES = 2
 MISSED = 1e-5  # highest probability that a pair at the limit has fewer matches
+BLOCK = 256  # sets of a posting that one task compares with its hubs
 HUBS = 16  # per posting
 SKETCH = 16  # longs
 POSTING = ["coordinate", "value"]
@@ -142,15 +143,21 @@ def _may_overlap(similarity: int) -> F.Column:
 
 
 def _met_pairs(postings: DataFrame, similarity: int) -> DataFrame:
-    """Hubs with the sets in the same posting that may be linked to them, if apart; each pair once."""
+    """Hubs with the sets in the same posting that may be linked to them, if apart; each pair once.
+
+    The sets of a long posting are dealt into ``blocks``, and each block meets all of its hubs.
+    """
     coordinates, _ = signature_shape(similarity)
     earlier = F.lit(False)
     for i in range(coordinates - MATCHES):
         earlier = earlier | ((F.col("x.coordinate") > i) & _agree(i))
     matches = sum((_agree(i).cast("int") for i in range(1, coordinates)), _agree(0).cast("int"))
     met = ((F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.value") == F.col("y.value"))
-           & (F.col("x.component") != F.col("y.component")) & _may_overlap(similarity) & ~earlier & (matches >= MATCHES))
-    pairs = postings.filter("hub").alias("x").join(postings.alias("y"), met)
+           & (F.col("x.component") != F.col("y.component")) & ~earlier & _may_overlap(similarity) & (matches >= MATCHES))
+    blocks = F.col("blocks")
+    hubs = postings.filter("hub").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    members = postings.withColumn("block", F.pmod(F.hash("node", F.lit("block")), blocks))
+    pairs = hubs.alias("x").join(members.alias("y"), (F.col("x.block") == F.col("y.block")) & met)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -187,7 +194,7 @@ def _groups(met: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     labels = _merge(labels, stored(_linked(pairs, sets, similarity)))
 
     # Hubs have met everyone in their posting. The others may still be in several groups.
-    rest = stored(postings.filter("not hub").select(*POSTING, "node").join(labels, "node"))
+    rest = stored(postings.filter("not hub").select(*POSTING, "blocks", "node").join(labels, "node"))
     parts = rest.groupBy(*POSTING, "component").agg(F.count("*").alias("size"))
     largest = (parts.groupBy(*POSTING).agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
                .filter("parts > 1").select(*POSTING, F.col("largest.component").alias("largest")))
@@ -215,7 +222,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     nodes = stored(rows.filter("node is not null").groupBy("node", "signature", F.col("n_shingles").alias("n"))
                    .agg(F.min(place).alias("sample")))
     posted = nodes.select("node", F.posexplode(F.slice("signature", 1, coordinates - MATCHES + 1)).alias("coordinate", "value"))
-    shared = posted.groupBy("coordinate", "value").count().filter("count > 1").drop("count")
+    shared = (posted.groupBy("coordinate", "value").count().filter("count > 1")
+              .select("coordinate", "value", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     met = stored(posted.join(stored(shared), ["coordinate", "value"]))
     chosen = stored(met.select("node").distinct().join(nodes, "node"))
     wanted = chosen.select("node", "signature", "n", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
@@ -242,13 +250,14 @@ def keep_one(docs: DataFrame, similarity: int = SIMILARITY, shingle: int = SHING
     Keeps the row with the smallest id (the smallest text hash if ids repeat),
     and every row without words. Columns pass through unchanged.
     """
+    kept_id, kept_key, empty, row = (unused_name(docs, n) for n in ("kept_id", "kept_key", "empty", "row"))
     found = near_duplicates(docs, similarity, shingle).filter((F.col("n_shingles") == 0) | F.col("kept") & (F.col("text_key") == F.col("component_key")))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), (F.col("n_shingles") == 0).alias("_empty")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_key"))
+    found = found.select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key), (F.col("n_shingles") == 0).alias(empty)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & F.xxhash64("text").eqNullSafe(F.col(kept_key))
     joined = docs.join(found, same)
     # Rows that repeat as a whole are copies of each other; rows without words are not.
-    row = F.when(F.col("_empty"), F.monotonically_increasing_id()).otherwise(-1)
-    return joined.withColumn("_row", row).dropDuplicates(["_id", "_key", "_row"]).select(*docs.columns)
+    number = F.when(F.col(empty), F.monotonically_increasing_id()).otherwise(-1)
+    return joined.withColumn(row, number).dropDuplicates([kept_id, kept_key, row]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

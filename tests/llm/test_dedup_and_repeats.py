@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from math import comb
 
+from pyspark.sql import functions as F
+
 from gridcase.llm import near_dedup, repeated_passages
 
 
@@ -84,3 +86,24 @@ def test_odd_rows(spark, odd_rows):
     assert repeated_passages.remove_repeats(odd_rows)[0].count() == 11
     assert near_dedup.near_duplicates(odd_rows.limit(0)).count() == 0
     assert repeated_passages.remove_repeats(odd_rows.limit(0))[0].count() == 0
+
+
+def test_keep_one_leaves_clashing_columns_alone(spark, odd_rows):
+    names = ["_id", "_key", "kept_id", "kept_key", "empty", "row", "node", "value"]
+    rows = odd_rows.withColumns({n: F.lit(n) for n in names})
+    kept = near_dedup.keep_one(rows)
+    assert kept.columns == rows.columns
+    found = kept.collect()
+    assert all(r[n] == n for r in found for n in names)
+    assert len(found) == near_dedup.keep_one(odd_rows).count()
+
+
+def test_long_postings_are_compared_block_by_block(spark, monkeypatch):
+    """Made-up texts that share most words, in pairs that are near each other: the same groups for any block size."""
+    base = [f"w{i}" for i in range(200)]
+    texts = [(i, " ".join(base[:i * 3] + [f"own{i}"] * 1 + base[i * 3:])) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = lambda: {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    whole = groups()
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    assert groups() == whole and set(whole.values()) == {0}
