@@ -65,21 +65,23 @@ def prior_strength(groups: DataFrame, mean: F.Column) -> DataFrame:
     that differ no more than chance allows give the strongest prior, 1,000,000.
     """
     excess = F.sum(F.pow(F.col("bad") - F.col("n") * mean, 2) / F.col("n") - mean * (1 - mean))
-    spread = F.greatest(excess / F.sum("n"), F.lit(0.0))
+    # Groups of one page say nothing about how pages of a group hang together.
+    spread = F.coalesce(F.greatest(excess / F.nullif(F.sum(F.col("n") - 1), F.lit(0)), F.lit(0.0)), F.lit(0.0))
     chance = F.avg(mean * (1 - mean))
-    strength = F.when(spread * 1e6 > chance, chance / spread).otherwise(1e6)
-    return groups.agg(F.coalesce(F.greatest(strength, F.lit(1.0)), F.lit(1e6)).alias("strength"))
+    strength = F.when(spread * 1e6 > chance, chance / spread - 1).otherwise(1e6)
+    return groups.agg(F.coalesce(F.greatest(strength, F.lit(0.1)), F.lit(1e6)).alias("strength"))
 
 
 def reputation(pages: DataFrame, outcomes: DataFrame, z: float = 2.33) -> DataFrame:
     """Posterior of each host's bad rate: ``host``, ``labelled``, ``bad_rate`` and its lower ``bound``.
 
-    ``pages`` has ``page_id`` and ``host``, ``outcomes`` has ``page_id`` (once
-    each) and ``bad`` (0 or 1). The bound is the normal one, ``z`` standard
+    ``pages`` has ``host``; ``outcomes`` has ``host`` and ``bad`` (0 or 1) of checked
+    pages, which need not be among ``pages``. Outcomes without a value don't count. The bound is the normal one, ``z`` standard
     deviations down. Without any outcome every rate is 0.
     """
     # Summed per host before anything moves, so a hot host is a few rows.
-    counts = (pages.join(outcomes, "page_id", "left").groupBy("host")
+    unlabelled = pages.select("host", F.lit(None).cast("long").alias("bad"))
+    counts = (outcomes.select("host", F.col("bad").cast("long").alias("bad")).unionByName(unlabelled).groupBy("host")
               .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     hosts = stored(with_registered_domain(counts))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -103,6 +105,8 @@ def reputation(pages: DataFrame, outcomes: DataFrame, z: float = 2.33) -> DataFr
 def judge(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES, limit: float = 0.5) -> DataFrame:
     """Block or allow every row of ``pages`` (``page_id`` and ``url``).
 
+    ``outcomes`` has the ``url`` of each checked page and whether it was ``bad`` (0 or 1).
+
     The rule with the longest host, then path, decides; where none fits, the
     host's reputation does (over ``limit`` is blocked). A null or relative URL
     has an empty host and path, fits no rule, and its host is judged like any
@@ -114,7 +118,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES
     for r in sorted(rules, key=lambda r: (len(r.host), len(r.path))):
         fits = ((F.col("host") == r.host) | F.endswith("host", F.lit(f".{r.host}"))) & F.startswith("path", F.lit(r.path))
         rule = F.when(fits, F.struct(F.lit(r.verdict).alias("verdict"), F.lit(r.host + r.path).alias("rule"))).otherwise(rule)
-    known = stored(reputation(parts, outcomes))
+    known = stored(reputation(parts, outcomes.select(host.alias("host"), "bad")))
     by_host = F.when(F.col("bound") > limit, "block").otherwise("allow")
     return (parts.withColumn("own", rule).join(known, "host", "left")
             .select("page_id", "host", "path", F.col("own.rule").alias("rule"),
@@ -122,9 +126,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """A verdict for every page; a page is bad if its label says low quality or toxic."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
-    outcomes = (labels.groupBy(F.col("doc_id").alias("page_id"))
-                .agg(F.max(bad).cast("long").alias("bad")).filter("page_id is not null and bad is not null"))
-    return judge(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url"), outcomes)
+    """A verdict for every page, from the last outcome of each page that was checked."""
+    checks = spark.read.parquet(f"{root}/page_labels.parquet").filter("bad is not null")
+    last = checks.groupBy("url").agg(F.max(F.struct("checked_at", "bad")).alias("last")).select("url", "last.bad")
+    return judge(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url"), last)
