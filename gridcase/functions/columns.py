@@ -104,3 +104,17 @@ def in_places(found: str, size: F.Column) -> F.Column:
     before = lambda i: F.when(i > 0, F.get(found, i - 1)["place"]).otherwise(F.lit(-1))
     filled = F.flatten(F.transform(found, lambda e, i: F.concat(gap(e["place"] - before(i) - 1), F.array(e["value"]))))
     return F.concat(filled, gap(size - 1 - F.element_at(found, -1)["place"]))
+
+
+def hour_block(hour):
+    """Number of the 64-hour block that an hour number lies in."""
+    return F.floor(hour / 64)
+
+
+def hour_bits(hour):
+    """Aggregate: the distinct hours of one ``hour_block`` as the bits of a bigint.
+
+    It merges with ``bit_or`` and is counted with ``bit_count``, so distinct hours
+    need neither a shuffle of every row nor a copy of it per distinct count.
+    """
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hour, F.lit(64)).cast("int")))

@@ -25,6 +25,8 @@ from gridcase.functions.columns import (
     VRE_FILE,
     FLOW_FILE,
     folder_year,
+    hour_bits,
+    hour_block,
     hour_of_year,
     is_missing,
     nan_to_null,
@@ -32,6 +34,8 @@ from gridcase.functions.columns import (
 )
 
 CELL = ["case_id", "result_folder", "file_name", "series", "ts"]
+# All weather years of one result column; at most a few hundred thousand cells.
+SERIES = ["case_id", "file_name", "series"]
 
 
 def is_current_table(results: DataFrame) -> bool:
@@ -49,7 +53,7 @@ def file_of_variable(variable="variable"):
     return expr
 
 
-def current_cells(results: DataFrame, files=None, series_filter=None) -> DataFrame:
+def current_cells(results: DataFrame, files=None, series_filter=None, together=CELL) -> DataFrame:
     """Current value of each result cell, with its weather year.
 
     ``results`` is either delivered rows (dispatch_results) or the ingested
@@ -57,7 +61,8 @@ def current_cells(results: DataFrame, files=None, series_filter=None) -> DataFra
     cell key; the ingested table already holds one row per current cell, so it
     is only projected — reports on it need no shuffle for deduplication and
     prune partitions by case and year. ``files`` and ``series_filter`` narrow
-    the rows before any shuffle.
+    the rows before any shuffle. ``together``, a part of the cell key, names what
+    that shuffle brings into one task, for reports that go on per series.
     Output: case_id, result_folder, file_name, series, ts, year, mw, loaded_at.
     """
     if is_current_table(results):
@@ -74,7 +79,7 @@ def current_cells(results: DataFrame, files=None, series_filter=None) -> DataFra
         rows = rows.filter(F.col("file_name").isin(*files))
     if series_filter is not None:
         rows = rows.filter(series_filter)
-    per_delivery = (rows.repartition(*CELL)
+    per_delivery = (rows.repartition(*together)
                     .groupBy(*CELL, "loaded_at")
                     .agg(F.max("mw").alias("mw")))
     latest = (per_delivery.groupBy(*CELL)
@@ -294,15 +299,29 @@ def ingest_report(cells: DataFrame, undated: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- result file totals
 
 def energy_by_file_year(results: DataFrame) -> DataFrame:
-    """Energy of each result file per case and weather year; flows count absolute."""
-    cells = _dated(current_cells(results))
+    """Energy of each result file per case and weather year; flows count absolute.
+
+    Distinct hours are counted as bits, 64 hours to a number: cells shrink to one
+    row per series and 64 hours where they lie, and only those rows are shuffled.
+    A series is counted in the first of its rows.
+    """
+    cells = _dated(current_cells(results, together=SERIES))
     mw = zero_if_missing("mw")
     energy = F.when(F.col("file_name") == FLOW_FILE, F.abs(mw)).otherwise(mw)
-    return (cells.groupBy("case_id", "year", "file_name")
-            .agg(F.sum(energy).alias("energy_mwh"),
-                 F.count_distinct("series").alias("n_series"),
-                 F.count_distinct("ts").alias("n_hours"),
-                 F.count(F.when(is_missing("mw"), True)).alias("n_missing")))
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
+    file_year = ["case_id", "year", "file_name"]
+    parts = (cells.groupBy(*file_year, "series", hour_block(hour).alias("block"))
+             .agg(hour_bits(hour).alias("hours"), F.sum(energy).alias("energy_mwh"),
+                  F.count(F.when(is_missing("mw"), True)).alias("n_missing")))
+    first = F.min("block").over(Window.partitionBy(*file_year, "series"))
+    blocks = (parts.withColumn("starts", F.col("series").isNotNull() & (F.col("block") == first))
+              .groupBy(*file_year, "block")
+              .agg(F.bit_or("hours").alias("hours"), F.sum("energy_mwh").alias("energy_mwh"),
+                   F.count_if("starts").alias("n_series"), F.sum("n_missing").alias("n_missing")))
+    return (blocks.groupBy(*file_year)
+            .agg(F.sum("energy_mwh").alias("energy_mwh"), F.sum("n_series").alias("n_series"),
+                 F.sum(F.bit_count("hours").cast("bigint")).alias("n_hours"),
+                 F.sum("n_missing").alias("n_missing")))
 
 
 def curtailment_rate(results: DataFrame) -> DataFrame:

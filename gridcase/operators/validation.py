@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcase.functions.columns import hour_bits, hour_block
 from gridcase.operators.resources import CUSTOMER_PV_MARK, mapping_lookup
 from gridcase.operators.profiles import DEMAND_PREFIX
 
@@ -91,8 +92,10 @@ def case_validation(study_cases: DataFrame, grid_zones: DataFrame, zones: DataFr
     run = study_cases.select("case_id", "hours_per_year")
     covered = (unit_hours.join(run, "case_id")
                .filter((F.col("t") >= 1) & (F.col("t") <= F.col("hours_per_year")))
+               .groupBy("case_id", "resource", "hours_per_year", hour_block(F.col("t")).alias("block"))
+               .agg(hour_bits(F.col("t")).alias("hours"))
                .groupBy("case_id", "resource", "hours_per_year")
-               .agg(F.count_distinct("t").alias("n_hours"))
+               .agg(F.sum(F.bit_count("hours")).alias("n_hours"))
                .filter(F.col("n_hours") >= F.col("hours_per_year"))
                .select("case_id", "resource"))
     short = (series_units.join(run, "case_id", "left_semi")
