@@ -44,8 +44,8 @@ def col_or(c) -> Column:
 def folder_year(folder) -> Column:
     """Weather year named by a result folder: the four-digit number in
     ``results1998``, ``results_1998`` or ``year=1998``; null when absent."""
-    digits = F.regexp_extract(col_or(folder), r"(\d{4})", 1)
-    return F.when(digits != "", digits.cast("int"))
+    # One pattern search per use; a name without such a number gives "", which casts to null.
+    return F.regexp_extract(col_or(folder), r"(\d{4})", 1).try_cast("int")
 
 
 def nan_to_null(c) -> Column:

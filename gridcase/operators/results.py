@@ -90,10 +90,14 @@ def current_cells(results: DataFrame, files=None, series_filter=None, together=C
 
 def result_case_years(results: DataFrame) -> DataFrame:
     """(case_id, year) of every weather year with results; a partial aggregate
-    of two narrow columns, never a shuffle of whole rows."""
-    year = F.col("year") if is_current_table(results) else folder_year("result_folder")
-    return (results.select("case_id", year.alias("year"))
-            .filter(F.col("year").isNotNull()).distinct())
+    of two narrow columns, never a shuffle of whole rows. The year is read from
+    each distinct folder name, not from each row."""
+    if is_current_table(results):
+        years = results.select("case_id", "year")
+    else:
+        folders = results.select("case_id", "result_folder").distinct()
+        years = folders.select("case_id", folder_year("result_folder").alias("year"))
+    return years.filter(F.col("year").isNotNull()).distinct()
 
 
 def _dated(cells: DataFrame) -> DataFrame:
