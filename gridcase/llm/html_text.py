@@ -20,6 +20,8 @@ from gridcase.llm.textbatch import add_columns
 
 TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
                  r"|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z))", re.DOTALL)
+# What counts as markup without a closing bracket: a comment or declaration up to the page's end.
+UNCLOSED = re.compile(r"<[!?/].*\Z", re.DOTALL)
 # A name, and a value in double, single or no quotes.
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
 MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
@@ -98,17 +100,19 @@ def parse(html: str) -> Element:
                 end_head()
             stack[-1].children.append(unescape(raw) if "&" in raw else raw)
 
-    while match := TAG.search(html, at):
+    closed = html.rfind(">")  # no tag starts after it, so none is looked for
+    while match := (TAG if at <= closed else UNCLOSED).search(html, at):
         text(html[at:match.start()])
         at = match.end()
+        if match.re is UNCLOSED:
+            continue
         name = match[2] or match[5]
         if not name:
             continue
         name = name.lower()
         if match[1] or match[4]:
             if open_names.get(name) and name != "html":
-                close(max(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name)
-                      if stack[-1].name != name else len(stack) - 1)
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
             continue
         if name == "html":
             continue
@@ -136,13 +140,16 @@ def parse(html: str) -> Element:
 
 
 class Lines:
-    """Text under layout: collapses white space, and keeps lines and gaps between blocks."""
+    """Text under layout: collapses white space, and keeps lines and gaps between blocks.
+
+    A list item is one entry of ``lines``, its marker and its own entries, and is
+    indented by ``flat`` only: deep lists are not copied at every level.
+    """
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
+        self.lines: list[str | tuple[str, list]] = []
         self.parts: list[str] = []
         self.space = self.gap = False
-        self.marker = ""
 
     def write(self, text: str) -> None:
         words = WHITE.sub(" ", text)
@@ -159,14 +166,30 @@ class Lines:
             self.add(["".join(self.parts)])
         self.parts, self.space = [], False
 
-    def add(self, lines: list[str]) -> None:
-        """Whole lines, after the gap that is due and with the item's marker."""
+    def add(self, lines: list) -> None:
+        """Whole lines or items, after the gap that is due."""
         if self.gap and self.lines:
             self.lines.append("")
         self.gap = False
-        self.lines += [(self.marker if i == 0 else " " * len(self.marker)) + line if line else line
-                       for i, line in enumerate(lines)]
-        self.marker = ""
+        self.lines += lines
+
+    def flat(self) -> list[str]:
+        """All lines, items with their marker before the first line and the others indented."""
+        out: list[str] = []
+        todo = [[iter(self.lines), "", ""]]  # entries, and what goes before the next line and later ones
+        while todo:
+            entries, before, later = level = todo[-1]
+            entry = next(entries, None)
+            if entry is None:
+                todo.pop()
+                continue
+            level[1] = later
+            if isinstance(entry, str):
+                out.append(before + entry if entry else entry)
+            else:
+                marker, inner = entry
+                todo.append([iter(inner), before + marker, later + " " * len(marker)])
+        return out
 
     def paragraph(self) -> None:
         self.end_line()
@@ -238,15 +261,14 @@ def render(root: Element) -> str:
             outputs.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(out.lines)
+            tables[-1][-1].append(out.flat())
         elif name == "li":
             out.end_line()
             outputs.pop()
             kind = lists[-1] if lists else ["ul", 1]
-            outputs[-1].marker = f"{kind[1]}. " if kind[0] == "ol" else "- "
+            marker = f"{kind[1]}. " if kind[0] == "ol" else "- "
             kind[1] += 1
-            outputs[-1].add(out.lines)
-            outputs[-1].marker = ""
+            outputs[-1].add([(marker, out.lines)] if out.lines else [])
         elif name == "table":
             out.end_line()
             out.add(align(tables.pop()))
@@ -261,7 +283,7 @@ def render(root: Element) -> str:
         elif name in BLOCKS:
             outputs[-1].end_line()
     page.end_line()
-    return "\n".join(page.lines).strip("\n")
+    return "\n".join(page.flat()).strip("\n")
 
 
 def extract(pages: DataFrame, html: str = "html", drop: tuple[str, ...] = ()) -> DataFrame:
