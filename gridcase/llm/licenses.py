@@ -16,6 +16,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,17 +83,25 @@ SENTENCES = [
     ("proprietary", r"(?:confidential and proprietary|proprietary and confidential)", "proprietary"),
     ("proprietary", r"(?:unauthori[sz]ed (?:copying|reproduction|distribution)) [^ ]+(?: [^ ]+){0,8} prohibited", "unauthori"),
 ]
+# Short names with other meanings: they count only near a word for a license.
+AMBIGUOUS = frozenset("afl bsl cpl epl mpl ofl osl zpl".split())
+LICENSE_WORD = re.compile(r"licen[sc]|spdx|open source|copyleft")
+NEAR = 40  # characters before and after
 GRANT = r"(?:(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?)"
 
 
 class Rule(NamedTuple):
-    """A signature. A smaller ``priority`` wins; ``weight`` is its confidence."""
+    """A signature. A smaller ``priority`` wins; ``weight`` is its confidence.
+
+    One that is ``ambiguous`` needs a word for a license in or near it.
+    """
 
     priority: int
     label: str
     pattern: re.Pattern
     keywords: tuple[str, ...]
     weight: float
+    ambiguous: bool = False
 
 
 def _spoken(version: str) -> str:
@@ -106,8 +115,9 @@ def signature_rules() -> tuple[Rule, ...]:
     """All rules in order: tagged identifiers, grants, versioned names, names, sentences."""
     found: list[Rule] = []
 
-    def rule(priority: int, label: str, pattern: str, keywords: tuple[str, ...], weight: float) -> None:
-        found.append(Rule(priority, label, re.compile(rf"(?<= )(?:{pattern})(?= )"), keywords, weight))
+    def rule(priority: int, label: str, pattern: str, keywords: tuple[str, ...], weight: float,
+             ambiguous: bool = False) -> None:
+        found.append(Rule(priority, label, re.compile(rf"(?<= )(?:{pattern})(?= )"), keywords, weight, ambiguous))
 
     for stem, name, keywords, versions in FAMILIES:
         tag = re.sub(r"[^a-z0-9]+", " ", stem)
@@ -116,10 +126,10 @@ def signature_rules() -> tuple[Rule, ...]:
             named = rf"(?:{name})(?: licen[sc]e)?(?: v| version| v ersion)? ?v?{spoken}(?: or (?:any )?later(?: version)?)?"
             rule(0, f"{stem}-{version}", rf"spdx license identifier {tag} {spoken}(?: only| or later)?", ("spdx",), 1.0)
             rule(1, f"{stem}-{version}", GRANT + named, keywords, 1.0)
-            rule(2, f"{stem}-{version}", named, keywords, 0.9)
+            rule(2, f"{stem}-{version}", named, keywords, 0.9, stem in AMBIGUOUS)
         rule(0, stem, rf"spdx license identifier {tag}", ("spdx",), 1.0)
         rule(3, stem, rf"{GRANT}(?:{name})", keywords, 0.9)
-        rule(4, stem, name, keywords, 0.6)
+        rule(4, stem, name, keywords, 0.6, stem in AMBIGUOUS or stem == "apache")
     for code, words in CREATIVE_COMMONS.items():
         elements = rf"(?:cc {code.replace('-', ' ')}|creative commons {words})"
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
@@ -188,7 +198,8 @@ def detect(words: str) -> list[tuple[int, int, str, float]]:
     for _, numbers in automaton.iter(words):
         opened |= numbers
     found = [(rules[n].priority, m.start() - m.end(), n, m.start(), m.end())
-             for n in opened for m in rules[n].pattern.finditer(words)]
+             for n in opened for m in rules[n].pattern.finditer(words)
+             if not rules[n].ambiguous or LICENSE_WORD.search(words, max(0, m.start() - NEAR), m.end() + NEAR)]
     kept: list[tuple[int, int, str, float]] = []
     cover = Cover()
     for _, _, number, start, end in sorted(found):
@@ -198,13 +209,19 @@ def detect(words: str) -> list[tuple[int, int, str, float]]:
     return kept
 
 
-def phrase_places(words: str) -> list[tuple[int, str]]:
+def word_gaps(words: str) -> np.ndarray:
+    """Where the spaces of a text of ``normal_words`` are; number i stands before word i."""
+    return np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), np.uint32) == 32)
+
+
+def phrase_places(words: str, gaps: np.ndarray | None = None) -> list[tuple[int, str]]:
     """Every place of ``PHRASES``: the word it starts at, and its label."""
     places = []
+    gaps = word_gaps(words) if gaps is None else gaps
     for phrase, label in PHRASES.items():
         at = words.find(f" {phrase} ")
         while at >= 0:
-            places.append((words.count(" ", 0, at), label))
+            places.append((int(np.searchsorted(gaps, at)), label))
             at = words.find(f" {phrase} ", at + 1)
     return places
 
@@ -227,11 +244,12 @@ def scan(docs: DataFrame, text: str = "text", drop: tuple[str, ...] = ()) -> Dat
         rows = []
         for value in column.to_pylist():
             words, n = normal_words(value)
-            places = phrase_places(words)
+            gaps = word_gaps(words)
+            places = phrase_places(words, gaps)
             found = detect(words)
             base = sorted({label for _, label in places})
             starts = [at for at, _ in places]
-            spans = sorted((words.count(" ", 0, s) - 1, words.count(" ", 0, e) - 1, label)
+            spans = sorted((int(np.searchsorted(gaps, s)) - 1, int(np.searchsorted(gaps, e)) - 1, label)
                            for s, e, label, _ in found)
             rows.append((n, len(places), min(starts, default=None), max(starts, default=None),
                          ",".join(base), ",".join(sorted({*base, *(f[2] for f in found)})),
