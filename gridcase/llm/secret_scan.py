@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.session import stored
-from gridcase.llm.textbatch import add_columns
+from gridcase.llm.textbatch import add_columns, unused_name
 
 # Kinds whose matches always count. Letters match ASCII letters only.
 ASSIGNMENT = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -32,14 +32,18 @@ OWNED = {
     "slack": re.compile(r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     "google": re.compile(r"AIza[A-Za-z0-9_-]{35}"),
     "stripe": re.compile(r"[sr]k_live_[A-Za-z0-9]{16,}"),
-    "jwt": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Only at a token's start: a search from every place inside a long one takes quadratic time.
+    "jwt": re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     # Line breaks may be escaped, as in JSON.
     "private_key": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++|\\++[nr])++"
                               r"-----END [A-Z ]*PRIVATE KEY-----"),
     "url_login": re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]{6,}+(?=@)"),
 }
-# A value with more owners or more repositories is widely copied.
-MAX_OWNERS, MAX_REPOSITORIES = 9, 99
+# A value is widely copied if it has more than this share of all owners, or of the
+# repositories of its owners, so that a growing corpus alone changes no verdict.
+OWNER_SHARE, REPOSITORY_SHARE = 0.01, 0.1
+# Up to these numbers, no share counts as wide.
+FEW_OWNERS, FEW_REPOSITORIES = 9, 99
 KINDS = ["assign", "access", "hex", *OWNED]
 # Values that documentation uses in place of a secret.
 PLACEHOLDER = re.compile(r"example|sample|changeme|placeholder|dummy|your|xxxx|1234567|abcdef0", re.IGNORECASE)
@@ -84,21 +88,24 @@ def _candidate_columns(column: pa.Array) -> list:
     return [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
 
 
-def ownership(found: DataFrame) -> DataFrame:
-    """Distinct owners and repositories of each value: ``value``, ``owners``, ``repositories``."""
+def ownership(found: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Distinct owners and repositories of each value: ``value``, ``owners``, ``repositories``,
+    and ``among``, all repositories of those owners, from ``sizes`` (``holder``, ``size``)."""
     pairs = found.groupBy("value", "owner", "repository").count()
     per_owner = pairs.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    return per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    return (per_owner.join(sizes, F.col("owner").eqNullSafe(F.col("holder"))).groupBy("value")
+            .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.sum("size").alias("among")))
 
 
-def scan(docs: DataFrame, owner: F.Column, repository: F.Column, max_owners: int = MAX_OWNERS,
-         max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+def scan(docs: DataFrame, owner: F.Column, repository: F.Column, owner_share: float = OWNER_SHARE,
+         repository_share: float = REPOSITORY_SHARE) -> DataFrame:
     """Secrets in ``docs`` (columns ``doc_id`` and ``text``), one row per row.
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), the number and digest
     of the always-counted kinds, ``secrets`` (start, kind, end, and ``live``:
-    random-looking, with at most ``max_owners`` owners and ``max_repositories``
-    repositories in the corpus) and ``n_examples`` (candidates that are copied
+    random-looking, and held by few owners and repositories or by at most
+    ``owner_share`` of all owners and ``repository_share`` of the repositories of
+    its owners) and ``n_examples`` (candidates that are copied
     more widely, or placeholders). The
     always-counted kinds are in ``secrets`` whatever the corpus says, others
     only if live. Null and empty texts have none; a null owner or repository
@@ -110,11 +117,15 @@ def scan(docs: DataFrame, owner: F.Column, repository: F.Column, max_owners: int
               "array<struct<start:long,kind:int,end:long,value:binary,random:boolean>>")
     rows = stored(add_columns(read, "text", schema, _candidate_columns, drop=("text",)))
     found = rows.select("doc_id", "text_key", "owner", "repository", F.inline("found"))
-    spread = stored(ownership(found))
+    sizes = stored(rows.groupBy("owner", "repository").count()
+                   .groupBy(F.col("owner").alias("holder")).agg(F.count("*").alias("size")))
+    spread = stored(ownership(found, sizes))
+    few_owners = F.col("owners") <= max(FEW_OWNERS, owner_share * sizes.count())
+    few_repositories = F.col("repositories") <= F.greatest(F.lit(FEW_REPOSITORIES), repository_share * F.col("among"))
     # A hot value has many rows on one side only, which adaptive execution splits.
     judged = found.join(spread, "value").select(
         "doc_id", "text_key", "start", "kind", "end",
-        (F.col("random") & (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live"))
+        (F.col("random") & few_owners & few_repositories).alias("live"))
     by_text = judged.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("all"))
     none = F.array().cast("array<struct<start:long,kind:int,end:long,live:boolean>>")
@@ -143,18 +154,20 @@ def redact_secrets(docs: DataFrame, owner: F.Column, repository: F.Column) -> Da
     Texts without secrets stay as they are, nulls included; other columns pass
     through unchanged.
     """
+    found_id, found_key, spans_in, both = (unused_name(docs, n) for n in ("found_id", "found_key", "spans_in", "both"))
     found = scan(docs, owner, repository).filter(F.size("secrets") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("secrets").alias("_secrets"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    joined = docs.join(found.dropDuplicates(["_id", "_key"]), same, "left").withColumn("_both", F.struct("text", "_secrets"))
+        F.col("doc_id").alias(found_id), F.col("text_key").alias(found_key), F.col("secrets").alias(spans_in))
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.xxhash64("text") == F.col(found_key))
+    joined = docs.join(found.dropDuplicates([found_id, found_key]), same, "left").withColumn(
+        both, F.struct(F.col("text").alias("text"), F.col(spans_in).alias("secrets")))
 
     def compute(column: pa.Array) -> list:
-        rows = zip(column.field("text").to_pylist(), column.field("_secrets").to_pylist())
+        rows = zip(column.field("text").to_pylist(), column.field("secrets").to_pylist())
         return [pa.array([redact(t, [(s["start"], s["kind"], s["end"]) for s in spans]) if spans else t
                           for t, spans in rows], pa.string())]
 
-    changed = add_columns(joined.drop("text", "_id", "_key", "_secrets"), "_both", "text string", compute, drop=("_both",))
-    return changed.select(*docs.columns)
+    changed = add_columns(joined.drop("text", found_id, found_key, spans_in), both, "text string", compute, drop=(both,))
+    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
