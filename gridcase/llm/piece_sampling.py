@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcase.llm.textbatch import _byte_codes, _spans, add_columns, mix, utf8
+from gridcase.llm.textbatch import _byte_codes, _spans, add_columns, mix, unused_name, utf8
 
 SPACE = 0x20
 # Texts share a lattice up to this many bytes; a block takes some hundred times its size in memory.
@@ -220,9 +221,22 @@ class Lattice:
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
 
 
+def word_cuts(data: np.ndarray, size: int) -> list[int]:
+    """Bounds of parts of a text, each of about ``size`` bytes and whole words."""
+    starts = np.flatnonzero((data[1:] == SPACE) & (data[:-1] != SPACE)) + 1
+    cuts = [0]
+    while (at := int(np.searchsorted(starts, cuts[-1] + size))) < len(starts):
+        cuts.append(int(starts[at]))
+    return [*cuts, len(data)]
+
+
 def segment(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
-            keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts, one after the other, and how many each text has."""
+            keys: np.ndarray, before: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts, one after the other, and how many each text has.
+
+    A text may come in parts that start at words; ``before`` is the length of what
+    came before this part, and the pieces are those of the whole text.
+    """
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(bounds) - 1, np.int64)
     starts = _word_starts(data, bounds)
@@ -232,7 +246,7 @@ def segment(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     lattice = Lattice(vocabulary, data, starts[example], (ends - starts)[example])
     first = np.searchsorted(starts, bounds)
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-    place = (starts - bounds[text_of]).astype(np.uint64)  # a word has no more steps than bytes
+    place = (starts - bounds[text_of] + before).astype(np.uint64)  # a word has no more steps than bytes
     own = keys[text_of]
 
     def uniform(live: np.ndarray, step: int) -> np.ndarray:
@@ -263,11 +277,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
     nothing else is normalised. Null and empty texts have no pieces. Rows with
     a null key share one random stream. Columns of the same names are replaced.
     """
-    seeded = docs.withColumn("_key", F.xxhash64(F.lit(seed), F.col(key).cast("string")))
-    both = seeded.withColumn("_text", F.struct("_key", F.col(text).alias("text"))).drop("_key")
+    seeded = unused_name(docs, "seeded")
+    both = docs.withColumn(seeded, F.struct(F.xxhash64(F.lit(seed), F.col(key).cast("string")).alias("key"),
+                                            F.col(text).alias("text")))
 
     def compute(column: pa.Array) -> list:
-        keys = column.field("_key").to_numpy(zero_copy_only=False).view(np.uint64)
+        keys = column.field("key").to_numpy(zero_copy_only=False).view(np.uint64)
         texts = column.field("text").cast(pa.large_binary()).fill_null(b"")
         led = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts,
                          pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), texts,
@@ -278,20 +293,29 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
         while first < len(offsets) - 1:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
             part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-            own, n = segment(vocabulary, part, bounds, keys[first:last])
-            back = decoded(vocabulary, own)
-            same = np.append(0, np.cumsum(back != part)) if len(back) == len(part) else None
-            equal += ([False] * (last - first) if same is None else (same[bounds[1:]] == same[bounds[:-1]]).tolist())
-            ids.append(own)
-            counts.append(n)
+            pieces_of, lossless = np.zeros(last - first, np.int64), np.ones(last - first, bool)
+            # A text beyond a block is worked off in parts, so that its lattice stays small.
+            for a, b in pairwise(word_cuts(part, BLOCK_BYTES) if last - first == 1 else [0, len(part)]):
+                inner = np.clip(bounds, a, b) - a
+                own, n = segment(vocabulary, part[a:b], inner, keys[first:last], a)
+                back = decoded(vocabulary, own)
+                if len(back) == b - a:
+                    same = np.append(0, np.cumsum(back != part[a:b]))
+                    lossless &= same[inner[1:]] == same[inner[:-1]]
+                else:
+                    lossless[:] = False
+                ids.append(own)
+                pieces_of += n
+            equal += lossless.tolist()
+            counts.append(pieces_of)
             first = last
         counts = np.concatenate(counts)
         pieces = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
                                           pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]), pa.int32()))
         return [pieces, pa.array(counts, pa.int64()), pa.array(equal, pa.bool_())]
 
-    return add_columns(both, "_text", "pieces array<int>, n_pieces long, lossless boolean", compute,
-                       drop=("_text", *drop))
+    return add_columns(both, seeded, "pieces array<int>, n_pieces long, lossless boolean", compute,
+                       drop=(seeded, *drop))
 
 
 def default_model() -> str:

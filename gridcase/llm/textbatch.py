@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 20
@@ -33,12 +34,15 @@ def add_columns(df: DataFrame, text: str, schema: str,
     names = {f.name.lower() for f in new.fields}
     kept = [f for f in df.schema.fields if f.name not in drop and f.name.lower() not in names]
     kept_names = [f.name for f in kept]
-    read = df.select(*[f"`{n}`" for n in dict.fromkeys([*kept_names, text])])
+    used = list(dict.fromkeys([*kept_names, text]))
+    at = used.index(text)
+    # Numbered names on the way to Python, which cannot take a name with a dot.
+    read = df.select(*[F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(used)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(batch.schema.get_field_index(n)) for n in kept_names]
-            found = compute(batch.column(batch.schema.get_field_index(text)))
+            columns = batch.columns[:len(kept_names)]
+            found = compute(batch.column(at))
             yield pa.RecordBatch.from_arrays([*columns, *found], [*kept_names, *new.names])
             del batch, columns, found
             pa.default_memory_pool().release_unused()  # workers live on after the task
