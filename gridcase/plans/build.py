@@ -34,7 +34,7 @@ def model_tables(m: CaseModel) -> dict[str, DataFrame]:
         "resource_catalog": m.catalog,
         "reserve_eligibility": m.reserve_eligibility,
         "availability_mw": m.availability,
-        "hydro_availability": m.hydro_availability("elementwise"),
+        "hydro_availability": m.hydro_hours,
         "zonal_load": m.load,
         "regulation_requirement": m.regulation,
     }
@@ -63,9 +63,13 @@ def build_status(m: CaseModel) -> DataFrame:
 
 def write_model(m: CaseModel, target: str) -> DataFrame:
     """Write the violation report, the model tables of built cases and the
-    status table under ``target``; returns the status table as written."""
+    status table under ``target``; returns the status table as written.
+
+    Cases are validated once: ``m`` goes on with the report as written.
+    """
     spark = m.spark
     write_table(m.violations, os.path.join(target, "violations"))
+    m.violations = spark.read.parquet(os.path.join(target, "violations"))
     built = m.built_cases.select("case_id")
     for name, df in model_tables(m).items():
         write_table(df.join(built, "case_id", "left_semi").sortWithinPartitions("case_id"),
@@ -74,6 +78,15 @@ def write_model(m: CaseModel, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "status"))
 
 
+def written_model(m: CaseModel, target: str) -> CaseModel:
+    """``m`` with its hourly tables and zones read from what ``write_model`` wrote,
+    which holds built cases only, instead of derived from the inputs again."""
+    for name, table in {"zones": "zone_table", "load": "zonal_load", "availability": "availability_mw",
+                        "hydro_hours": "hydro_availability"}.items():
+        setattr(m, name, m.spark.read.parquet(os.path.join(target, table)))
+    return m
+
+
 def case_model_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate every case, write its model tables if it passes, report status."""
     target = target or new_job_dir(spark, "case-model")
@@ -129,6 +142,7 @@ def merit_order_study(spark: SparkSession, root: str, target: str | None = None,
     target = target or new_job_dir(spark, "merit-order-study")
     m = CaseModel(spark, root)
     write_model(m, os.path.join(target, "model"))
+    m = written_model(m, os.path.join(target, "model"))
     built = m.built_cases
     case_years = (built.select("case_id", F.explode(F.array_distinct("weather_years")).alias("year"))
                   .filter(F.col("year").isNotNull()))

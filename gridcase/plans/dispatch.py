@@ -12,7 +12,7 @@ from gridcase.plans.model import CaseModel
 def dispatch_inputs(m: CaseModel) -> dict:
     """The hourly inputs of the merit order, restricted to built cases."""
     cases = m.built_cases
-    hydro = (m.hydro_availability("elementwise")
+    hydro = (m.hydro_hours
              .join(m.hydro.select("unit_key", "zone", F.col("marginal_cost").alias("cost")),
                    "unit_key"))
     units = m.profile_units.select("unit_key", "zone", "kind", F.col("marginal_cost").alias("cost"))

@@ -116,6 +116,11 @@ class CaseModel:
         return PR.hydro_availability(self.hydro, self.tables.unit_hours,
                                      self.tables.study_cases, mode)
 
+    @cached_property
+    def hydro_hours(self) -> DataFrame:
+        """Hydro availability as dispatch uses it."""
+        return self.hydro_availability("elementwise")
+
     @cached_property
     def load(self) -> DataFrame:
         return PR.zonal_load(self.zones, self.tables.zone_demand, self.tables.study_cases)

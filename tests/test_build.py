@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from gridcase.plans import build as B
+from gridcase.plans.model import CaseModel
 
 from .compare import assert_same_rows, check_against_sql
 from .conftest import data_dir, sf_dir
@@ -47,3 +48,11 @@ def test_a_study_starts_anew_on_changed_inputs(spark):
     B.merit_order_study(spark, root, target, groups=1)
     again = B.merit_order_study(spark, changed, target, groups=1).toPandas()
     assert_same_rows(again, B.merit_order_study(spark, changed, groups=2).toPandas(), ["case_id", "year"])
+
+
+def test_a_study_goes_on_from_the_written_tables(spark, tmp_path):
+    m = CaseModel(spark, sf_dir("sf0.001"))
+    B.write_model(m, str(tmp_path))
+    m = B.written_model(m, str(tmp_path))
+    for table in (m.violations, m.zones, m.load, m.availability, m.hydro_hours):
+        assert table.inputFiles() and all(str(tmp_path) in name for name in table.inputFiles())
