@@ -100,3 +100,9 @@ def test_shortfall_events_add_up_to_the_yearly_reports(spark):
     both = hours[["lolh"]].join(energy).join(events.add_prefix("event_")).fillna(0)
     assert (both["lolh"] == both["event_n_hours"]).all()
     assert ((both["nse_mwh"] - both["event_nse_mwh"]).abs() < 1e-6 * (1 + both["nse_mwh"])).all()
+
+
+def test_tasks_that_find_current_cells_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("id as case_id")
+    assert R.spread(rows, ["case_id"]).rdd.getNumPartitions() == 51
