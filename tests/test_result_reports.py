@@ -106,3 +106,21 @@ def test_tasks_that_find_current_cells_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(R, "ROWS_PER_TASK", 100)
     rows = spark.range(5000).selectExpr("id as case_id")
     assert R.spread(rows, ["case_id"]).rdd.getNumPartitions() == 51
+
+
+def test_tasks_that_find_current_cells_stay_few_enough_to_write_straight_to_files(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 1)
+    rows = spark.range(5000).selectExpr("id as case_id")
+    assert R.spread(rows, ["case_id"]).rdd.getNumPartitions() == 200
+
+
+def test_current_cells_are_sorted_and_not_held_in_hash_tables(spark):
+    """Made-up deliveries: the latest one counts, of equal ones the largest value, even if the latest is missing."""
+    import datetime as dt
+    first, later, ts = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(1998, 1, 1)
+    rows = [(1, "results1998", "flows", ts, series, mw, at) for series, mw, at in
+            [("1", 9.0, first), ("1", 2.0, later), ("1", 3.0, later), ("1", 3.0, later), ("2", 5.0, first), ("2", None, later), ("3", 4.0, None)]]
+    cells = R.current_cells(spark.createDataFrame(rows, "case_id long, result_folder string, file_name string, ts timestamp_ntz, series string, mw double, loaded_at timestamp"))
+    assert {r.series: r.mw for r in cells.collect()} == {"1": 3.0, "2": None, "3": None}
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
